@@ -31,3 +31,39 @@ def latest_by_key(
     return log.groupBy(*keys).agg(F.max(packed).alias("_m")).select(
         *keys, *[F.col(f"_m.{c}").alias(c) for c in order + values]
     )
+
+
+def read_log(spark, path: str, before_batch: int | None = None) -> DataFrame | None:
+    """A change log, optionally only batches before ``before_batch``; None if not written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < F.lit(int(before_batch)))
+    return log
+
+
+def unseen(batch: DataFrame, logs: list[str], key: str, batch_id: int) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` no earlier batch of the given logs has written.
+
+    Keys arrive in roughly increasing order, so the earlier batches are read only in the
+    key range of this batch: the range filter reaches the Parquet scan and row groups
+    outside it are skipped.  A replay of the same batch ignores its own earlier attempt.
+    """
+    spark = batch.sparkSession
+    bounds = batch.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return batch
+    seen = None
+    for path in logs:
+        log = read_log(spark, path, batch_id)
+        if log is None:
+            continue
+        keys = log.where(F.col(key).between(bounds["lo"], bounds["hi"])).select(key)
+        seen = keys if seen is None else seen.unionByName(keys)
+    if seen is None:
+        return batch
+    return batch.join(seen.distinct(), key, "left_anti")
