@@ -108,3 +108,16 @@ def with_nanos_time(df, column: str = "time_nano", exact: bool = True):
     return df.withColumn("timestamp", F.timestamp_micros(micros)).withColumn(
         "date", date_from_micros(micros)
     )
+
+
+_TEXT_HOUR = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]([0-9]{1,2}):[0-9]{2}"
+
+
+def hour_from_text(c: str | Column) -> Column:
+    """Start of the clock hour of a text reading time (as written, offset ignored), or null."""
+    s = strip_space(_col(c).cast("string"))
+    d = date_from_text(c)
+    h = F.regexp_extract(s, _TEXT_HOUR, 1)
+    hour = F.when(h != "", h.cast("int"))
+    micros = F.unix_date(d).cast("long") * F.lit(MICROS_PER_DAY) + hour.cast("long") * F.lit(MICROS_PER_HOUR)
+    return F.when(hour.between(0, 23), F.timestamp_micros(micros))

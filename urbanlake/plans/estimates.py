@@ -137,3 +137,18 @@ SELECT request_date, count(*) FILTER (WHERE status_code <> 200) AS failures,
        COALESCE(max(fetched_at) FILTER (WHERE status_code = 200) > max(fetched_at) FILTER (WHERE status_code <> 200), false) AS recovered
 FROM estimate_responses GROUP BY request_date HAVING count(*) FILTER (WHERE status_code <> 200) > 0
 """
+
+
+def load_estimates(fetched: DataFrame, results_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write a backfill's fetch results once, then flatten the successful responses.
+
+    Returns ``(entries, failures)``: the flat estimate rows and the dates whose fetch
+    failed, so that failures are reported and never silently skipped.
+    """
+    spark = fetched.sparkSession
+    fetched.write.mode("overwrite").parquet(results_path)
+    results = spark.read.parquet(results_path)
+    numbered = results.withColumn("response_id", F.monotonically_increasing_id())
+    entries = flatten_estimates(numbered).select(*ENTRY_COLUMNS)
+    failures = results.where(F.col("error").isNotNull()).select("request_date", "status_code", "error")
+    return entries, failures
