@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-# Leading and trailing white space, Unicode aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space characters trimmed from both ends of text fields.
+_SPACE_CHARS = " \t\n\r\f\u000b"
 # A text date: year-month-day with 1 or 2 digit month and day, then the end of the
-# text or a space or 'T' followed by anything.
-_TEXT_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T][\s\S]*)?$"
+# text or a space or 'T' (whatever follows is ignored).
+_TEXT_DATE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]|$)"
 # A whole, optionally signed decimal number.
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
@@ -28,8 +28,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks, form feeds)."""
+    return F.btrim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def date_from_text(c: str | Column) -> Column:
@@ -40,15 +40,8 @@ def date_from_text(c: str | Column) -> Column:
     ignored, so ``2022-04-01T23:30:00-05:00`` is 1 April.  Impossible dates such as
     ``2022-02-30`` and other layouts such as ``01-04-2022`` give null.
     """
-    s = strip_space(_col(c).cast("string"))
-    head = F.regexp_extract(s, _TEXT_DATE, 0)
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(s, _TEXT_DATE, 1),
-        F.regexp_extract(s, _TEXT_DATE, 2),
-        F.regexp_extract(s, _TEXT_DATE, 3),
-    )
-    return F.when(head != "", F.try_to_date(ymd, "yyyy-M-d"))
+    head = F.regexp_extract(strip_space(_col(c).cast("string")), _TEXT_DATE, 1)
+    return F.when(head != "", F.try_to_date(head, "yyyy-M-d"))
 
 
 def nanos_from_text(c: str | Column) -> Column:

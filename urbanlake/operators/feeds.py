@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlake.functions.time import date_from_text, with_nanos_time
+from urbanlake.functions.time import date_from_text, nanos_from_text, with_nanos_time
 from urbanlake.sources.tables import read_table
 
 # Missing-value sentinel used by the measurement columns of all three feeds.
@@ -50,7 +50,14 @@ def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 
 def read_dated_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """The landed rows of a feed that have a usable date."""
+    """The landed rows of a feed that have a usable date.
+
+    The sensor feed is filtered on the parsed nanoseconds before the time columns are
+    derived, so the filter evaluates the cheap parse only once per row.
+    """
+    if feed == "sensor":
+        rows = read_table(spark, tables_dir, FEED_TABLES[feed])
+        return dated(rows.where(nanos_from_text("time_nano").isNotNull()), feed)
     return read_feed(spark, tables_dir, feed).where(F.col("date").isNotNull())
 
 
