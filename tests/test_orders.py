@@ -135,3 +135,22 @@ def test_ingest_writes_orders_then_outcomes(spark, tmp_path):
     # a replay of the same batch rewrites it and adds nothing
     orders.ingest_orders(df, str(tmp_path / "o"), str(tmp_path / "r"))
     assert spark.read.parquet(str(tmp_path / "r")).count() == 3
+
+
+def test_outcome_response_bodies(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(1, dt.datetime(2022, 4, 1), '{"order_id": "9", "amount": 150}'),
+                                (2, dt.datetime(2022, 4, 1), "{oops")], SCHEMA)
+    got = {r.seq: (r.status_code, json.loads(r.response_body))
+           for r in orders.outcome_responses(orders.validate_orders(df)).collect()}
+    assert got[1] == (200, {"order_id": "9", "amount": 150.0, "is_big": True})
+    assert got[2] == (400, {"message": "Invalid JSON"})
+
+
+def test_read_messages_batch_and_stream(spark, tmp_path):
+    from urbanlake.sources.messages import read_messages
+
+    (tmp_path / "m.json").write_text('{"seq": 1, "received_at": "2022-04-01T00:00:00Z", "body": "{}"}\n')
+    assert read_messages(spark, str(tmp_path)).first().seq == 1
+    assert read_messages(spark, str(tmp_path), streaming=True).isStreaming

@@ -85,18 +85,31 @@ def validate_orders(requests: DataFrame, threshold: float = BIG_ORDER_THRESHOLD)
         .withColumn("status_code", F.when(ok, 200).otherwise(400).cast("int"))
         .withColumn("order_id", F.when(ok, order_id))
         .withColumn("amount", F.when(ok, amount))
-        .withColumn(
-            "is_big",
-            F.when(ok, ~F.isnan("amount") & (F.col("amount") >= F.lit(float(threshold)))),
-        )
+        .transform(lambda d: flag_big_orders(d, threshold))
         .drop("_text", "_j")
     )
 
 
+def flag_big_orders(df: DataFrame, threshold: float = BIG_ORDER_THRESHOLD) -> DataFrame:
+    """``is_big = amount >= threshold``, false for NaN, null without an amount."""
+    amount = F.col("amount")
+    return df.withColumn("is_big", F.when(amount.isNotNull(), ~F.isnan(amount) & (amount >= F.lit(float(threshold)))))
+
+
 def order_outcomes(validated: DataFrame) -> DataFrame:
     return validated.select(*OUTCOME_COLUMNS)
 
 
+def outcome_responses(validated: DataFrame) -> DataFrame:
+    """Per request the status code and JSON response body an HTTP handler would return:
+    the stored order with ``is_big``, or ``{"message": ...}``."""
+    ok = F.col("status_code") == 200
+    body = F.when(ok, F.to_json(F.struct("order_id", "amount", "is_big"))).otherwise(
+        F.to_json(F.struct(F.col("message")))
+    )
+    return validated.select("seq", "status_code", body.alias("response_body"))
+
+
 def accepted_orders(validated: DataFrame) -> DataFrame:
     """Stored order rows ``(order_id, amount, seq)`` of accepted requests; no ``is_big``."""
     return validated.where(F.col("status_code") == 200).select("order_id", "amount", "seq")
