@@ -24,25 +24,22 @@ def parse_records(messages: DataFrame, body: str = "body") -> DataFrame:
     of a ``Records`` array with ``pos`` (0-based), ``bucket``, ``key``, ``event_name``,
     ``event_time`` and ``size``.  A missing, null or non-array ``Records`` gives no record
     rows.  Bad messages keep a single row with ``pos`` null so that they can be set aside;
-    good messages without records disappear here.
+    good messages without records disappear here.  One scan and one JSON parse per
+    message: bad messages explode a one-element placeholder array instead of taking a
+    separate branch.
     """
     j = parse_object(F.col(body), "Records variant")
     df = messages.withColumn("_j", j).withColumn("good", is_json_object(F.col(body), F.col("_j")))
     recs = F.col("_j.Records")
-    arr = F.when(
-        F.col("good") & variant_type(recs).startswith("ARRAY"),
-        F.try_variant_get(recs, "$", "array<variant>"),
+    arr = F.when(~F.col("good"), F.array(F.lit(None).cast("variant"))).when(
+        variant_type(recs).startswith("ARRAY"), F.try_variant_get(recs, "$", "array<variant>")
     )
-    bad = df.where(~F.col("good")).drop("_j").withColumn("pos", F.lit(None).cast("int")).withColumn(
-        "_r", F.lit(None).cast("variant")
-    )
-    good = df.where(F.col("good")).select(
-        *[c for c in df.columns if c != "_j"], F.posexplode(arr).alias("pos", "_r")
-    )
-    both = bad.unionByName(good)
+    keep = [c for c in df.columns if c != "_j"]
+    exploded = df.select(*keep, F.posexplode(arr).alias("_pos", "_r"))
     r = F.col("_r")
-    return both.select(
-        *[c for c in both.columns if c != "_r"],
+    return exploded.select(
+        *keep,
+        F.when(F.col("good"), F.col("_pos")).cast("int").alias("pos"),
         F.try_variant_get(r, "$.s3.bucket.name", "string").alias("bucket"),
         F.try_variant_get(r, "$.s3.object.key", "string").alias("key"),
         F.try_variant_get(r, "$.eventName", "string").alias("event_name"),

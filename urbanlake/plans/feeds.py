@@ -2,7 +2,8 @@
 
 One action per run: the tree is scanned once (with a declared schema), the date is
 derived with built-in expressions, rows are counted before and after dropping undated
-ones with ``observe`` during the write itself, and the output is rebalanced by date.
+ones with ``observe`` during the write itself, and the output is rebalanced by date
+(see :func:`urbanlake.sinks.parquet.write_by_date`).
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ def drop_undated(df: DataFrame) -> DataFrame:
     return df.where(F.col("date").isNotNull())
 
 
-def _run(df: DataFrame, target: str, mode: str, name: str) -> FeedRun:
+def _run(df: DataFrame, target: str, mode: str, name: str, rebalance: bool = True) -> FeedRun:
     checked, obs = audited(df, name)
-    write_by_date(drop_undated(checked), target, mode)
+    write_by_date(drop_undated(checked), target, mode, rebalance=rebalance)
     m = obs.get
     return FeedRun(int(m.get("rows_in", 0)), int(m.get("rows_dated", 0)))
 
@@ -53,6 +54,7 @@ def partition_text_feed(
     schema: str | None = None,
     mode: str = "append",
     time_column: str = "time_date",
+    rebalance: bool = True,
 ) -> FeedRun:
     """Weather or pollution CSV tree to Parquet partitioned by the reading's date.
 
@@ -60,7 +62,7 @@ def partition_text_feed(
     usable date are dropped and counted.
     """
     df = read_csv_tree(spark, source, schema)
-    return _run(with_text_date(df, time_column), target, mode, "text_feed")
+    return _run(with_text_date(df, time_column), target, mode, "text_feed", rebalance)
 
 
 def partition_sensor_feed(
@@ -70,10 +72,11 @@ def partition_sensor_feed(
     schema: str | None = SENSOR_SCHEMA,
     mode: str = "append",
     exact: bool = True,
+    rebalance: bool = True,
 ) -> FeedRun:
     """Sensor CSV tree to Parquet partitioned by date, with ``timestamp`` from nanoseconds."""
     df = read_csv_tree(spark, source, schema)
-    return _run(with_nanos_time(df, "time_nano", exact), target, mode, "sensor_feed")
+    return _run(with_nanos_time(df, "time_nano", exact), target, mode, "sensor_feed", rebalance)
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame:

@@ -46,8 +46,9 @@ OUTCOME_COLUMNS = ["seq", "status_code", "message", "order_id", "amount", "is_bi
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered copies are identical rows)."""
-    return requests.dropDuplicates(["seq"])
+    """One row per ``seq``.  Redelivered copies are identical rows, so a hash-based
+    ``distinct`` removes them without the sort that keeping a first row would need."""
+    return requests.distinct()
 
 
 def validate_orders(requests: DataFrame, threshold: float = BIG_ORDER_THRESHOLD) -> DataFrame:

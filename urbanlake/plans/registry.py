@@ -32,7 +32,9 @@ DEAD_LETTER_COLUMNS = ["seq", "pos", "body", "error"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(["seq"])
+    """One row per ``seq``.  Redelivered copies are identical rows, so a hash-based
+    ``distinct`` removes them without the sort that keeping a first row would need."""
+    return messages.distinct()
 
 
 def notification_records(messages: DataFrame) -> DataFrame:
