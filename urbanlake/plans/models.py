@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake.functions.estimates import flatten_estimates
-from urbanlake.functions.time import MICROS_PER_HOUR, hour_from_text
+from urbanlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, hour_from_text, utc_date
 from urbanlake.operators.feeds import FEED_MEASURES, city_key, measure, read_dated_feed
 from urbanlake.plans.estimates import latest_estimates
 from urbanlake.sources.tables import read_table
@@ -96,9 +96,10 @@ def pm10_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(shift(h, -1, "pm10_prev"), ["city_key", "hour"], "left")
         .where(F.col("label").isNotNull() & F.col("pm10").isNotNull())
     )
-    hod = F.hour(F.col("hour")) * F.lit(2 * 3.141592653589793 / 24)
+    micros = F.unix_micros("hour")
+    hod = (F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)) * F.lit(2 * 3.141592653589793 / 24)
     return rows.withColumn("hod_sin", F.sin(hod)).withColumn("hod_cos", F.cos(hod)).withColumn(
-        "day", F.to_date("hour")
+        "day", utc_date("hour")
     )
 
 

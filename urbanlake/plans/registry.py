@@ -366,3 +366,43 @@ WHERE ({_PREFIX_TEST.replace('key', 'object_key')}) AND NOT ends_with(object_key
   AND object_key NOT IN (SELECT filename FROM file_registry)
   AND object_key NOT IN (SELECT key FROM classified WHERE {_ACCEPTED})
 """
+
+
+def registry_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of landing: feed files landed in the bucket and how many are registered.
+
+    Landed files are bucket objects under the allowed feed prefixes (folder markers left
+    out), dated by ``last_modified``; a file counts as registered when the registry
+    snapshot or an accepted notification names it.  ``backlog`` is what is still missing,
+    to watch the notification pipeline day by day.
+    """
+    objects = read_table(spark, tables_dir, "store_objects").where(
+        starts_with_any(F.col("object_key"), ALLOWED_PREFIXES) & ~F.col("object_key").endswith("/")
+    ).select(F.col("object_key").alias("key"), utc_date("last_modified").alias("day"))
+    registered = (
+        read_table(spark, tables_dir, "file_registry")
+        .select("filename")
+        .unionByName(registrations(_records(spark, tables_dir)).select("filename"))
+        .distinct()
+        .withColumn("registered", F.lit(True))
+    )
+    joined = objects.join(registered, objects.key == registered.filename, "left")
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if(F.coalesce("registered", F.lit(False))).alias("registered"),
+    ).withColumn("backlog", F.col("landed") - F.col("registered"))
+
+
+REGISTRY_BACKLOG_DAILY_SQL = _RECORDS_SQL + f"""
+, reg AS (
+    SELECT filename FROM file_registry
+    UNION
+    SELECT key FROM classified WHERE {_ACCEPTED}
+)
+SELECT CAST(last_modified AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS landed,
+       count(*) FILTER (WHERE object_key IN (SELECT filename FROM reg)) AS registered,
+       count(*) - count(*) FILTER (WHERE object_key IN (SELECT filename FROM reg)) AS backlog
+FROM store_objects
+WHERE ({_PREFIX_TEST.replace('key', 'object_key')}) AND NOT ends_with(object_key, '/')
+GROUP BY ALL
+"""

@@ -318,3 +318,41 @@ n AS (SELECT sum(approx_readings) AS total FROM c)
 SELECT sensor_id, approx_readings, approx_readings / total AS share
 FROM c, n WHERE approx_readings >= 0.01 * total
 """
+
+
+def sensor_battery_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Battery lost per day for each sensor, from its first and last battery reports.
+
+    First and last are by timestamp (ties: the lower percentage first, the higher last);
+    ``drain_pct_per_day`` is null when both reports fall at the same instant.  Useful to
+    plan battery replacements before sensors fall silent.
+    """
+    s = dated_sensor_rows(spark, tables_dir).where(F.col("battery_pct").isNotNull())
+    ends = s.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.min(F.struct("timestamp", "battery_pct")).alias("a"),
+        F.max(F.struct("timestamp", "battery_pct")).alias("b"),
+    )
+    span_days = (F.unix_micros("b.timestamp") - F.unix_micros("a.timestamp")) / F.lit(86_400_000_000.0)
+    return ends.select(
+        "sensor_id",
+        "reports",
+        F.col("a.timestamp").alias("first_seen"),
+        F.col("a.battery_pct").alias("first_pct"),
+        F.col("b.timestamp").alias("last_seen"),
+        F.col("b.battery_pct").alias("last_pct"),
+        F.when(span_days > 0, (F.col("a.battery_pct") - F.col("b.battery_pct")) / span_days).alias(
+            "drain_pct_per_day"
+        ),
+    )
+
+
+SENSOR_BATTERY_DRAIN_SQL = f"""
+SELECT sensor_id, count(*) AS reports,
+       arg_min(timestamp, (us, battery_pct)) AS first_seen, arg_min(battery_pct, (us, battery_pct)) AS first_pct,
+       arg_max(timestamp, (us, battery_pct)) AS last_seen, arg_max(battery_pct, (us, battery_pct)) AS last_pct,
+       CASE WHEN max(us) > min(us)
+            THEN (arg_min(battery_pct, (us, battery_pct)) - arg_max(battery_pct, (us, battery_pct)))
+                 / ((max(us) - min(us)) / 86400000000.0) END AS drain_pct_per_day
+FROM ({_DATED}) s WHERE battery_pct IS NOT NULL GROUP BY sensor_id
+"""

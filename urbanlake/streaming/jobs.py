@@ -60,7 +60,8 @@ def stream_sensor_feed(spark: SparkSession, landing: str, target: str, checkpoin
     reader of ``target`` sees every committed row exactly once.
     """
     rows = with_nanos_time(read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
-    curated = rows.where(F.col("timestamp").isNotNull()).drop("_corrupt_record")
+    # One writer per date and batch keeps each micro-batch to a file per date.
+    curated = rows.where(F.col("timestamp").isNotNull()).repartition("date")
     writer = (
         curated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
