@@ -132,13 +132,19 @@ def ingest_orders(
 ) -> None:
     """Validate requests, store accepted orders, then publish the outcomes.
 
-    The orders table is written first; if that write fails the exception propagates and
-    no outcome is published for the batch.  Both tables are change logs keyed by batch,
-    so a replayed batch overwrites its own earlier attempt.
+    Requests are parsed once into a staged outcome table next to the outcome table
+    (``<outcomes_path>_staging``); the stored orders and then the published outcomes are
+    both written from it.  If the orders write fails the exception propagates and no
+    outcome is published for the batch.  All tables are keyed by batch, so a replayed
+    batch overwrites its own earlier attempt.
     """
+    spark = requests.sparkSession
     validated = validate_orders(distinct_requests(requests), threshold)
-    write_batch(accepted_orders(validated), orders_path, batch_id)
-    write_batch(order_outcomes(validated), outcomes_path, batch_id)
+    staging = f"{outcomes_path.rstrip('/')}_staging"
+    write_batch(order_outcomes(validated), staging, batch_id)
+    staged = spark.read.parquet(staging).where(F.col("batch_id") == int(batch_id)).select(*OUTCOME_COLUMNS)
+    write_batch(accepted_orders(staged), orders_path, batch_id)
+    write_batch(staged, outcomes_path, batch_id)
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
