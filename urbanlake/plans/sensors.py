@@ -18,7 +18,7 @@ from urbanlake.functions.sql_dialect import (
 )
 from urbanlake.functions.time import utc_hour
 from urbanlake.operators.feeds import measure, metric_key, read_dated_feed
-from urbanlake.operators.sequences import consecutive_pairs
+from urbanlake.operators.sequences import consecutive_pairs, timeline
 
 GAP_SECONDS = 6 * 3600
 SESSION_GAP_SECONDS = 30 * 60
@@ -125,17 +125,15 @@ def sensor_sessions(
     equal its whole span minus the long pauses, so both come from aggregates over the
     consecutive pairs without materialising the sessions.
     """
-    us = _sensor_micros(spark, tables_dir)
+    line = timeline(_sensor_micros(spark, tables_dir), "sensor_id", "us")
     limit = F.lit(split_seconds * 1_000_000)
     pauses = (
-        consecutive_pairs(us, "sensor_id", "us")
-        .withColumn("gap", F.col("us") - F.col("prev_us"))
+        line.pairs.withColumn("gap", F.col("us") - F.col("prev_us"))
         .where(F.col("gap") > limit)
         .groupBy("sensor_id")
         .agg(F.count(F.lit(1)).alias("pauses"), F.sum("gap").alias("paused_us"))
     )
-    span = us.groupBy("sensor_id").agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
-    return span.join(pauses, "sensor_id", "left").select(
+    return line.spans("sensor_id").join(pauses, "sensor_id", "left").select(
         "sensor_id",
         (F.coalesce("pauses", F.lit(0)) + 1).cast("long").alias("sessions"),
         ((F.col("hi") - F.col("lo") - F.coalesce("paused_us", F.lit(0))) / F.lit(1e6)).alias(
@@ -167,9 +165,10 @@ def sensor_value_outliers(
     """Values more than ``sigmas`` population standard deviations from their group mean.
 
     Groups are (sensor, folded metric) with at least ``min_values`` values.  The per-group
-    statistics are a small table joined back to the readings; adaptive execution
+    statistics are a small table joined back to the readings (adaptive execution
     broadcasts it when its measured size allows and splits a hot sensor's partitions
-    otherwise.
+    otherwise), and one aggregation carries the statistics through with the outlier
+    count, so they are computed once.
     """
     v = dated_sensor_rows(spark, tables_dir).select(
         "sensor_id", metric_key().alias("metric_key"), measure("value").alias("v")
@@ -186,14 +185,15 @@ def sensor_value_outliers(
     far = (F.col("stddev_value") > 0) & (
         F.abs(F.col("v") - F.col("mean_value")) > F.lit(sigmas) * F.col("stddev_value")
     )
-    counted = (
-        v.join(stats.select("sensor_id", "metric_key", "mean_value", "stddev_value"),
-               ["sensor_id", "metric_key"])
+    return (
+        v.join(stats, ["sensor_id", "metric_key"])
         .groupBy("sensor_id", "metric_key")
-        .agg(F.count_if(far).alias("outliers"))
-    )
-    return stats.join(counted, ["sensor_id", "metric_key"]).select(
-        "sensor_id", "metric_key", "values", "mean_value", "stddev_value", "outliers"
+        .agg(
+            F.first("values").alias("values"),
+            F.first("mean_value").alias("mean_value"),
+            F.first("stddev_value").alias("stddev_value"),
+            F.count_if(far).alias("outliers"),
+        )
     )
 
 
@@ -204,12 +204,14 @@ def heavy_hitter_sensors(
 
     Per-sensor counts are exact: a partially aggregated count is as cheap as a sketch
     here because the number of sensors is small next to the number of readings.  The
-    total is a scalar subquery evaluated once.
+    small count table is checkpointed to the shared folder, so the total (a scalar
+    subquery) and the filter both read it instead of scanning the readings twice.
     """
     counts = (
         dated_sensor_rows(spark, tables_dir)
         .groupBy("sensor_id")
         .agg(F.count(F.lit(1)).alias("approx_readings"))
+        .checkpoint(eager=True)
     )
     total = counts.agg(F.sum("approx_readings")).scalar()
     return counts.where(F.col("approx_readings") >= F.lit(share) * total).select(
