@@ -95,3 +95,20 @@ def test_sensor_partition_examples(spark, tmp_path):
     assert got["1648771199999999999"][1] == dt.date(2022, 3, 31)
     assert got["-1"] == (dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.date(1969, 12, 31))
     assert got[" 1648771203930"][1] == dt.date(1970, 1, 1)
+
+
+def test_inferred_schema_path(spark, tmp_path):
+    src = _tree(tmp_path, WEATHER)
+    target = str(tmp_path / "inferred")
+    run = partition_text_feed(spark, src, target)
+    assert (run.rows_in, run.rows_dated) == (8, 4)
+    assert dict(read_curated(spark, target).dtypes)["temperature_c"] == "double"
+
+
+def test_cli_trims_paths_and_reports(spark, tmp_path, capsys):
+    from urbanlake.cli import main
+
+    src = _tree(tmp_path, WEATHER)
+    report = main(["weather", "--source", f"  {src}  ", "--target", f" {tmp_path / 'cli'} ", "--mode", "dynamic"])
+    assert report == {"feed": "weather", "rows_in": 8, "rows_dated": 4, "rows_dropped": 4}
+    assert read_curated(spark, str(tmp_path / "cli")).count() == 4
