@@ -120,3 +120,21 @@ def test_inventory_manifest_keeps_keys_as_stored(spark):
     )
     assert sorted(r.key for r in inventory_manifest(inv, "bronze/").collect()) == ["bronze/", "bronze/a%20b.csv"]
     assert inventory_manifest(inv).where(F.col("key") == "other/x").count() == 1
+
+
+def test_compressed_suffixes_are_copied_as_bytes(spark, tmp_path):
+    import gzip
+
+    root = tmp_path / "store"
+    root.mkdir()
+    data = gzip.compress(b"time_date\n2022-04-01\n")
+    (root / "a.csv.gz").write_bytes(data)
+    (root / "b.csv.zst").write_bytes(b"not really zstd")
+    plan = spark.createDataFrame([("a.csv.gz", "x/a.csv.gz"), ("b.csv.zst", "x/b.csv.zst")], "key string, dest_key string")
+    from urbanlake.sinks.objects import copy_objects
+
+    assert all(r.ok for r in copy_objects(plan, str(root), str(tmp_path / "d")).collect())
+    assert (tmp_path / "d" / "x" / "a.csv.gz").read_bytes() == data
+    assert (tmp_path / "d" / "x" / "b.csv.zst").read_bytes() == b"not really zstd"
+    got = read_objects(spark.createDataFrame([("a.csv.gz",)], "key string"), str(root)).first()
+    assert got.content == data

@@ -17,6 +17,7 @@ from urbanlake.sinks.objects import copy_objects, run_once
 from urbanlake.sources.objects import probe_objects, read_objects
 
 PROCESSED_PREFIX = "processed/"
+CONTENT_TYPE = "text/csv"
 DONE = "done"
 ERROR = "error"
 ROW_COLUMNS = ["seq", "src_key", "dest_key", "status", "final"]
@@ -78,7 +79,7 @@ def mark_final(rows: DataFrame) -> DataFrame:
 def copy_winners(rows: DataFrame, src_root: str, dst_root: str, results_path: str) -> DataFrame:
     """Copy the final rows' sources to their destinations; a failed copy fails the job."""
     plan = rows.where("final").select(F.col("src_key").alias("key"), "dest_key")
-    copies = run_once(copy_objects(plan, src_root, dst_root), results_path)
+    copies = run_once(copy_objects(plan, src_root, dst_root, content_type=CONTENT_TYPE), results_path)
     failed = copies.where(~F.col("ok")).count()
     if failed:
         raise OSError(f"{failed} relay copies failed; see {results_path}")

@@ -29,11 +29,13 @@ def _ensure_parent(filesystem: pafs.FileSystem, path: str) -> None:
         filesystem.create_dir(parent, recursive=True)
 
 
-def _publish(filesystem: pafs.FileSystem, path: str, write) -> None:
+def _publish(filesystem: pafs.FileSystem, path: str, write, content_type: str | None = None) -> None:
     _ensure_parent(filesystem, path)
     tmp = posixpath.join(posixpath.dirname(path), f".tmp-{uuid.uuid4().hex}")
+    metadata = {"Content-Type": content_type} if content_type else None
     try:
-        with filesystem.open_output_stream(tmp) as out:
+        # compression=None: bytes are stored exactly as given, whatever the key's suffix.
+        with filesystem.open_output_stream(tmp, compression=None, metadata=metadata) as out:
             write(out)
         filesystem.move(tmp, path)
     except BaseException:
@@ -44,7 +46,7 @@ def _publish(filesystem: pafs.FileSystem, path: str, write) -> None:
         raise
 
 
-def _copy_batches(batches, src_root: str, dst_root: str):
+def _copy_batches(batches, src_root: str, dst_root: str, content_type: str | None):
     src_fs, src_base = open_store(src_root)
     dst_fs, dst_base = open_store(dst_root)
     for batch in batches:
@@ -57,7 +59,7 @@ def _copy_batches(batches, src_root: str, dst_root: str):
                 err = "unsafe or empty key"
             else:
                 try:
-                    with src_fs.open_input_stream(posixpath.join(src_base, key)) as src:
+                    with src_fs.open_input_stream(posixpath.join(src_base, key), compression=None) as src:
 
                         def write(out, src=src):
                             while True:
@@ -66,7 +68,7 @@ def _copy_batches(batches, src_root: str, dst_root: str):
                                     break
                                 out.write(chunk)
 
-                        _publish(dst_fs, posixpath.join(dst_base, dest), write)
+                        _publish(dst_fs, posixpath.join(dst_base, dest), write, content_type)
                 except Exception as e:  # a failed copy is reported as a row
                     err = describe_error(e)
             oks.append(err is None)
@@ -79,7 +81,13 @@ def _copy_batches(batches, src_root: str, dst_root: str):
         )
 
 
-def copy_objects(plan: DataFrame, src_root: str, dst_root: str, partitions: int | None = None) -> DataFrame:
+def copy_objects(
+    plan: DataFrame,
+    src_root: str,
+    dst_root: str,
+    partitions: int | None = None,
+    content_type: str | None = None,
+) -> DataFrame:
     """Copy ``key`` under ``src_root`` to ``dest_key`` under ``dst_root`` on executors.
 
     Returns ``(key, dest_key, ok, error)`` per plan row.  The plan is spread over
@@ -91,11 +99,11 @@ def copy_objects(plan: DataFrame, src_root: str, dst_root: str, partitions: int
     return (
         plan.select("key", "dest_key")
         .repartition(n)
-        .mapInArrow(lambda it: _copy_batches(it, src_root, dst_root), COPY_RESULT_SCHEMA)
+        .mapInArrow(lambda it: _copy_batches(it, src_root, dst_root, content_type), COPY_RESULT_SCHEMA)
     )
 
 
-def _write_batches(batches, dst_root: str):
+def _write_batches(batches, dst_root: str, content_type: str | None):
     dst_fs, dst_base = open_store(dst_root)
     for batch in batches:
         dests = batch.column("dest_key").to_pylist()
@@ -109,7 +117,7 @@ def _write_batches(batches, dst_root: str):
                 err = "no content"
             else:
                 try:
-                    _publish(dst_fs, posixpath.join(dst_base, dest), lambda out, d=data: out.write(d))
+                    _publish(dst_fs, posixpath.join(dst_base, dest), lambda out, d=data: out.write(d), content_type)
                 except Exception as e:  # a failed write is reported as a row
                     err = describe_error(e)
             oks.append(err is None)
@@ -120,13 +128,14 @@ def _write_batches(batches, dst_root: str):
         )
 
 
-def write_objects(objects: DataFrame, dst_root: str) -> DataFrame:
+def write_objects(objects: DataFrame, dst_root: str, content_type: str | None = "text/csv") -> DataFrame:
     """Write each row's ``content`` bytes to ``dest_key`` under ``dst_root`` on executors.
 
+    ``content_type`` is stored with each object where the store keeps object metadata.
     Returns ``(dest_key, ok, error)`` lazily.
     """
     return objects.select("dest_key", "content").mapInArrow(
-        lambda it: _write_batches(it, dst_root), WRITE_RESULT_SCHEMA
+        lambda it: _write_batches(it, dst_root, content_type), WRITE_RESULT_SCHEMA
     )
 
 

@@ -125,7 +125,7 @@ def _read(batches, root: str, key_col: str, with_content: bool):
                 path = posixpath.join(base, key)
                 try:
                     if with_content:
-                        with filesystem.open_input_stream(path) as f:
+                        with filesystem.open_input_stream(path, compression=None) as f:
                             data = f.read()
                     else:
                         info = filesystem.get_file_info(path)

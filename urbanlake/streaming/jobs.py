@@ -175,7 +175,7 @@ def stream_file_relay(spark: SparkSession, landing: str, src_root: str, dst_root
                 F.col("prior").isNull() | (F.col("seq") > F.col("prior"))
             )
         copies = run_once(
-            copy_objects(best.select("key", "dest_key"), src_root, dst_root),
+            copy_objects(best.select("key", "dest_key"), src_root, dst_root, content_type=relay_plan.CONTENT_TYPE),
             f"{rows_path}_copies/batch_id={batch_id}",
         )
         failed = copies.where(~F.col("ok")).count()
