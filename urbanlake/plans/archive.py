@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlake.functions.keys import first_segment, folder_day, normalize_prefix, rebase_key, relative_key
+from urbanlake.functions.keys import normalize_prefix, rebase_key
+from urbanlake.operators.manifest import drop_folder_markers, in_day_range, under_prefix, with_day_folder
 from urbanlake.sinks.objects import copy_objects, copy_summary, run_once
 from urbanlake.sources.objects import inventory_manifest
 from urbanlake.sources.tables import read_table
@@ -40,29 +41,22 @@ def _check_prefixes(src_prefix: str, dst_prefix: str, same_store: bool) -> None:
 
 def prefix_plan(manifest: DataFrame, src_prefix: str, dst_prefix: str) -> DataFrame:
     """Keys under a plain-text prefix (no slash added), folder markers dropped, rebased."""
-    return manifest.where(
-        F.col("key").startswith(src_prefix) & ~F.col("key").endswith("/")
-    ).select("key", rebase_key(F.col("key"), src_prefix, dst_prefix).alias("dest_key"))
+    selected = drop_folder_markers(under_prefix(manifest, src_prefix))
+    return selected.select("key", rebase_key(F.col("key"), src_prefix, dst_prefix).alias("dest_key"))
 
 
 def day_folders(manifest: DataFrame, prefix: str) -> DataFrame:
     """Keys under a normalised prefix with ``date_folder`` and its ``day`` of month."""
     p = normalize_prefix(prefix)
-    rel = relative_key(F.col("key"), p)
-    return (
-        manifest.where(F.col("key").startswith(p) & ~F.col("key").endswith("/"))
-        .withColumn("rel", rel)
-        .withColumn("date_folder", first_segment(F.col("rel")))
-        .withColumn("day", folder_day(F.col("date_folder")))
-    )
+    return with_day_folder(drop_folder_markers(under_prefix(manifest, p)), p)
 
 
 def day_range_plan(
     manifest: DataFrame, src_prefix: str, dst_prefix: str, min_day: int = MIN_DAY, max_day: int = MAX_DAY
 ) -> DataFrame:
     """Keys whose day folder's day of month lies in ``[min_day, max_day]``, rebased."""
-    f = day_folders(manifest, src_prefix)
-    return f.where(F.col("day").between(min_day, max_day)).select(
+    f = in_day_range(day_folders(manifest, src_prefix), min_day, max_day)
+    return f.select(
         "key", "date_folder", "day", F.concat(F.lit(dst_prefix), F.col("rel")).alias("dest_key")
     )
 

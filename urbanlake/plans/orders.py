@@ -51,18 +51,22 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct()
 
 
+def parse_orders(requests: DataFrame) -> DataFrame:
+    """Add ``_text`` (the body, a missing or empty one read as ``{}``) and ``_j``, the
+    strict parse of both fields as JSON values (``variant``) plus a corrupt-record text."""
+    body = F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("{}")).otherwise(F.col("body"))
+    return requests.withColumn("_text", body).withColumn(
+        "_j", parse_object(F.col("_text"), "order_id variant, amount variant")
+    )
+
+
 def validate_orders(requests: DataFrame, threshold: float = BIG_ORDER_THRESHOLD) -> DataFrame:
     """Add ``status_code``, ``message``, ``order_id``, ``amount`` and ``is_big`` to requests.
 
     Input columns are kept, so the result can feed both the outcome table and a
     quarantine of rejected bodies.
     """
-    body = F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("{}")).otherwise(
-        F.col("body")
-    )
-    df = requests.withColumn("_text", body).withColumn(
-        "_j", parse_object(F.col("_text"), "order_id variant, amount variant")
-    )
+    df = parse_orders(requests)
     oid, amt = F.col("_j.order_id"), F.col("_j.amount")
     oid_type = variant_type(oid)
     oid_json = F.to_json(oid)
