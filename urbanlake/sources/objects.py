@@ -103,54 +103,44 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", parallelism:
     return top.unionByName(listed)
 
 
+def _read_one(filesystem: pafs.FileSystem, base: str, key: str | None, with_content: bool):
+    """``(found, content, size, error)`` for one key."""
+    if not safe_key(key):
+        return False, None, None, "unsafe or empty key"
+    path = posixpath.join(base, key)
+    try:
+        if with_content:
+            with filesystem.open_input_stream(path, compression=None) as f:
+                data = f.read()
+            return True, data, len(data), None
+        info = filesystem.get_file_info(path)
+        if info.type != pafs.FileType.File:
+            raise FileNotFoundError(NOT_FOUND)
+        return True, None, info.size, None
+    except Exception as e:  # a missing or unreadable object is a row, not a failure
+        return False, None, None, describe_error(e)
+
+
 def _read(batches, root: str, key_col: str, with_content: bool):
+    """Append ``found, content, size, error`` to each input batch, cutting output batches
+    at about ``READ_BATCH_BYTES`` of content."""
     filesystem, base = open_store(root)
     for batch in batches:
-        table = batch.to_pydict()
-        keys = table[key_col]
-        found, content, size, error = [], [], [], []
-        used = 0
-
-        def flush(upto):
-            out = {c: v[:upto] for c, v in table.items()}
-            out.update(found=found[:upto], content=content[:upto], size=size[:upto], error=error[:upto])
-            return out
-
-        start = 0
+        keys = batch.column(key_col).to_pylist()
+        start, used = 0, 0
+        results = []
         for i, key in enumerate(keys):
-            data, err = None, None
-            if not safe_key(key):
-                err = "unsafe or empty key"
-            else:
-                path = posixpath.join(base, key)
-                try:
-                    if with_content:
-                        with filesystem.open_input_stream(path, compression=None) as f:
-                            data = f.read()
-                    else:
-                        info = filesystem.get_file_info(path)
-                        if info.type != pafs.FileType.File:
-                            raise FileNotFoundError(NOT_FOUND)
-                        data = info.size
-                except Exception as e:  # a missing or unreadable object is a row, not a failure
-                    err = describe_error(e)
-            ok = err is None
-            found.append(ok)
-            if with_content:
-                content.append(data if ok else None)
-                size.append(len(data) if ok else None)
-                used += len(data) if ok else 0
-            else:
-                content.append(None)
-                size.append(data if ok else None)
-            error.append(err)
-            if used >= READ_BATCH_BYTES:
-                part = {c: v[start : i + 1] for c, v in flush(i + 1).items()}
-                yield pa.RecordBatch.from_pydict(part)
-                start, used = i + 1, 0
-        if start < len(keys):
-            part = {c: v[start:] for c, v in flush(len(keys)).items()}
-            yield pa.RecordBatch.from_pydict(part)
+            results.append(_read_one(filesystem, base, key, with_content))
+            used += (results[-1][2] or 0) if with_content else 0
+            if used >= READ_BATCH_BYTES or i == len(keys) - 1:
+                found, content, size, error = (list(c) for c in zip(*results))
+                part = batch.slice(start, i + 1 - start)
+                yield pa.RecordBatch.from_arrays(
+                    part.columns + [pa.array(found, pa.bool_()), pa.array(content, pa.binary()),
+                                    pa.array(size, pa.int64()), pa.array(error, pa.string())],
+                    names=part.schema.names + ["found", "content", "size", "error"],
+                )
+                start, used, results = i + 1, 0, []
 
 
 def _with_fields(df: DataFrame) -> str:

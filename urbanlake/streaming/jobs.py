@@ -154,7 +154,7 @@ def stream_file_relay(spark: SparkSession, landing: str, src_root: str, dst_root
     events = read_message_stream(spark, landing, RELAY_EVENT_SCHEMA, max_files_per_trigger)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = unseen(df.dropDuplicates(["seq"]), [rows_path], "seq", batch_id)
+        fresh = unseen(df.distinct(), [rows_path], "seq", batch_id)
         rows = relay_plan.relay_rows(fresh, src_root)
         write_batch(rows, rows_path, batch_id)
         mine = spark.read.parquet(rows_path).where(F.col("batch_id") == batch_id)
