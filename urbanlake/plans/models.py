@@ -35,25 +35,31 @@ def station_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def station_pollution_clusters(spark: SparkSession, tables_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Group stations by pollution profile with k-means (Lloyd iterations) on scaled means."""
-    profiles = station_profiles(spark, tables_dir)
-    cols = [f"avg_{c}" for c in FEED_MEASURES["pollution"]]
-    filled = [f"{c}_f" for c in cols]
+def cluster_stations(profiles: DataFrame, feature_cols: list[str], k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """Add ``cluster`` to each profile row: k-means (Lloyd iterations, distributed) on the
+    standardised features, missing means imputed with the column mean."""
+    filled = [f"{c}_f" for c in feature_cols]
     pipeline = Pipeline(
         stages=[
-            Imputer(inputCols=cols, outputCols=filled, strategy="mean"),
+            Imputer(inputCols=feature_cols, outputCols=filled, strategy="mean"),
             VectorAssembler(inputCols=filled, outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster"),
         ]
     )
     model = pipeline.fit(profiles)
-    return model.transform(profiles).select(
-        "city", "station", F.col("cluster").cast("int").alias("cluster"), "readings", *cols
+    return model.transform(profiles).withColumn("cluster", F.col("cluster").cast("int")).drop(
+        *filled, "raw", "features"
     )
 
 
+def station_pollution_clusters(spark: SparkSession, tables_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """Group monitoring stations by their mean pollutant profile into ``k`` clusters."""
+    cols = [f"avg_{c}" for c in FEED_MEASURES["pollution"]]
+    clustered = cluster_stations(station_profiles(spark, tables_dir), cols, k, seed)
+    return clustered.select("city", "station", "cluster", "readings", *cols)
+
+
 def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city key and hour: mean PM10, PM2.5 and NO2, mean temperature, humidity, wind."""
     none = F.lit(None).cast("double")
@@ -136,44 +142,71 @@ def pm10_forecast_model(spark: SparkSession, tables_dir: str, holdout_days: int
     )
 
 
-def visitor_estimate_forecast(spark: SparkSession, tables_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Per city: a least-squares trend over day number plus a day-of-week effect, fitted on
-    the latest known estimates, forecasting ``horizon`` days after the city's last date.
+def forecast_daily_trend(obs: DataFrame, key: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Per key: least-squares trend over day number with a level per weekday, forecasting
+    ``horizon`` days after the key's last date.
 
-    The fit is closed form from grouped aggregates (covariance and variance per city), so
-    it is one aggregation over however many cities there are.
+    ``obs`` holds ``(key, day date, y double)``.  The joint fit of one slope and seven
+    weekday levels is exact and closed form: the slope comes from day numbers and values
+    demeaned within each (key, weekday) group, and each weekday's level from its means.
+    When no weekday repeats, the slope falls back to the plain line through all points,
+    and a weekday never seen uses the plain line's level.  Everything is grouped
+    aggregation and joins of small per-key tables, so no key's history is collected
+    into one place.
     """
-    est = latest_estimates(flatten_estimates(read_table(spark, tables_dir, "estimate_responses")))
-    obs = est.where(F.col("estimated_no_people").isNotNull()).select(
-        "city_key",
-        "for_date",
-        F.unix_date("for_date").cast("double").alias("t"),
-        F.col("estimated_no_people").cast("double").alias("y"),
+    pts = obs.select(
+        key, "day", F.dayofweek("day").alias("dow"),
+        F.unix_date("day").cast("double").alias("t"), F.col("y").cast("double").alias("y"),
+    )
+    per_dow = pts.groupBy(key, "dow").agg(F.avg("t").alias("mt_d"), F.avg("y").alias("my_d"))
+    within = pts.join(per_dow, [key, "dow"]).select(
+        key, "t", "y", (F.col("t") - F.col("mt_d")).alias("td"), (F.col("y") - F.col("my_d")).alias("yd")
     )
-    fit = obs.groupBy("city_key").agg(
+    fit = within.groupBy(key).agg(
         F.count(F.lit(1)).alias("training_days"),
+        F.sum(F.col("td") * F.col("yd")).alias("sxy"),
+        F.sum(F.col("td") * F.col("td")).alias("sxx"),
         F.avg("t").alias("mt"),
         F.avg("y").alias("my"),
         F.covar_pop("t", "y").alias("cty"),
         F.var_pop("t").alias("vt"),
-        F.max("for_date").alias("last_date"),
-    ).withColumn("slope", F.when(F.col("vt") > 0, F.col("cty") / F.col("vt")).otherwise(F.lit(0.0)))
-    fit = fit.withColumn("intercept", F.col("my") - F.col("slope") * F.col("mt"))
-    resid = obs.join(fit.select("city_key", "slope", "intercept"), "city_key").select(
-        "city_key",
-        F.dayofweek("for_date").alias("dow"),
-        (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
+        F.max(F.date_from_unix_date(F.col("t").cast("int"))).alias("last_date"),
+    )
+    slope = (
+        F.when(F.col("sxx") > 1e-9, F.col("sxy") / F.col("sxx"))
+        .when(F.col("vt") > 0, F.col("cty") / F.col("vt"))
+        .otherwise(F.lit(0.0))
+    )
+    fit = fit.withColumn("slope", slope).withColumn("intercept", F.col("my") - F.col("slope") * F.col("mt"))
+    levels = per_dow.join(fit.select(key, "slope"), key).select(
+        key, "dow", (F.col("my_d") - F.col("slope") * F.col("mt_d")).alias("level")
     )
-    weekly = resid.groupBy("city_key", "dow").agg(F.avg("r").alias("season"))
     future = fit.select(
-        "city_key", "slope", "intercept", "training_days",
-        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("for_date"),
-    ).withColumn("dow", F.dayofweek("for_date"))
-    return future.join(weekly, ["city_key", "dow"], "left").select(
-        "city_key",
-        "for_date",
-        (F.col("intercept") + F.col("slope") * F.unix_date("for_date").cast("double")
-         + F.coalesce("season", F.lit(0.0))).alias("predicted_estimate"),
+        key, "slope", "intercept", "training_days",
+        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("day"),
+    ).withColumn("dow", F.dayofweek("day"))
+    return future.join(levels, [key, "dow"], "left").select(
+        key,
+        "day",
+        (F.coalesce("level", F.col("intercept")) + F.col("slope") * F.unix_date("day").cast("double")).alias(
+            "predicted"
+        ),
         F.col("slope").alias("trend_per_day"),
         "training_days",
     )
+
+
+def visitor_estimate_forecast(spark: SparkSession, tables_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Per city: trend plus weekday effect fitted on the latest known daily estimates,
+    forecasting ``horizon`` days past the city's last estimate."""
+    est = latest_estimates(flatten_estimates(read_table(spark, tables_dir, "estimate_responses")))
+    obs = est.where(F.col("estimated_no_people").isNotNull()).select(
+        "city_key", F.col("for_date").alias("day"), F.col("estimated_no_people").alias("y")
+    )
+    return forecast_daily_trend(obs, "city_key", horizon).select(
+        "city_key",
+        F.col("day").alias("for_date"),
+        F.col("predicted").alias("predicted_estimate"),
+        "trend_per_day",
+        "training_days",
+    )
