@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from urbanlake.functions.notifications import has_bucket_and_key, parse_records, starts_with_any
 from urbanlake.functions.time import utc_date
-from urbanlake.session import new_workspace
+from urbanlake.session import new_workspace, reliable_checkpoint
 from urbanlake.sinks.keyed import latest_by_key, write_batch
 from urbanlake.sources.tables import read_table
 
@@ -86,12 +86,12 @@ def register_files(
     distinct = distinct_messages(messages).observe(obs, F.count(F.lit(1)).alias("messages"))
     records = parse_records(distinct)
     staged = registrations(records, prefixes).select(*REGISTRY_COLUMNS, F.lit(True).alias("_reg"))
-    staged = staged.unionByName(
-        dead_letters(records).select(
-            "seq", "pos", "body", "error", F.lit(False).alias("_reg")
-        ),
-        allowMissingColumns=True,
-    ).checkpoint(eager=True)
+    staged = reliable_checkpoint(
+        staged.unionByName(
+            dead_letters(records).select("seq", "pos", "body", "error", F.lit(False).alias("_reg")),
+            allowMissingColumns=True,
+        )
+    )
     write_batch(staged.where(~F.col("_reg")).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
     write_batch(staged.where(F.col("_reg")).select(*REGISTRY_COLUMNS), registry_log_path, batch_id)
     return int(obs.get.get("messages", 0))

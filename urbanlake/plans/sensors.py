@@ -19,6 +19,7 @@ from urbanlake.functions.sql_dialect import (
 from urbanlake.functions.time import utc_hour
 from urbanlake.operators.feeds import measure, metric_key, read_dated_feed
 from urbanlake.operators.sequences import consecutive_pairs, timeline
+from urbanlake.session import reliable_checkpoint
 
 GAP_SECONDS = 6 * 3600
 SESSION_GAP_SECONDS = 30 * 60
@@ -207,11 +208,10 @@ def heavy_hitter_sensors(
     small count table is checkpointed to the shared folder, so the total (a scalar
     subquery) and the filter both read it instead of scanning the readings twice.
     """
-    counts = (
+    counts = reliable_checkpoint(
         dated_sensor_rows(spark, tables_dir)
         .groupBy("sensor_id")
         .agg(F.count(F.lit(1)).alias("approx_readings"))
-        .checkpoint(eager=True)
     )
     total = counts.agg(F.sum("approx_readings")).scalar()
     return counts.where(F.col("approx_readings") >= F.lit(share) * total).select(

@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -37,3 +39,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the shared root for one run of a job."""
     return f"{shared_root(spark)}/urbanlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared folder, cutting lineage so that later actions
+    (and retries after a lost executor) read the saved rows instead of recomputing."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
