@@ -33,10 +33,23 @@ def latest_by_key(
     )
 
 
+def _written(path: str) -> bool | None:
+    """Whether a table folder exists (None when the filesystem cannot be asked directly)."""
+    from pyarrow import fs as pafs
+
+    try:
+        filesystem, base = pafs.FileSystem.from_uri(path)
+    except Exception:  # not a URI pyarrow understands; let Spark decide
+        return None
+    return filesystem.get_file_info(base).type != pafs.FileType.NotFound
+
+
 def read_log(spark, path: str, before_batch: int | None = None) -> DataFrame | None:
     """A change log, optionally only batches before ``before_batch``; None if not written yet."""
     from pyspark.errors import AnalysisException
 
+    if _written(path) is False:
+        return None
     try:
         log = spark.read.parquet(path)
     except AnalysisException:
