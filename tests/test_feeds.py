@@ -112,3 +112,14 @@ def test_cli_trims_paths_and_reports(spark, tmp_path, capsys):
     report = main(["weather", "--source", f"  {src}  ", "--target", f" {tmp_path / 'cli'} ", "--mode", "dynamic"])
     assert report == {"feed": "weather", "rows_in": 8, "rows_dated": 4, "rows_dropped": 4}
     assert read_curated(spark, str(tmp_path / "cli")).count() == 4
+
+
+def test_preview_infers_schema_and_narrows_to_time_columns(spark, tmp_path):
+    from urbanlake.operators.preview import preview_csv_tree
+
+    src = _tree(tmp_path, WEATHER)
+    schema, rows = preview_csv_tree(spark, src, time_columns_only=True, order_by=["time_date"])
+    assert "temperature_c: double" in schema and "time_date: string" in schema
+    assert rows.columns == ["time_date"] and rows.count() == 8
+    _, few = preview_csv_tree(spark, src, n=3, order_by=["time_date"])
+    assert few.count() == 3
