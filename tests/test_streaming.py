@@ -94,3 +94,16 @@ def test_hourly_counts_include_late_readings(spark, tmp_path):
         _run(jobs.sensor_hourly_counts_stream(spark, str(landing), result, chk))
     got = sorted((r.hour.isoformat(), r.readings) for r in jobs.hourly_counts(spark, result).collect())
     assert got == [("2022-03-23T01:00:00", 1), ("2022-04-01T00:00:00", 3)]
+
+
+def test_sensor_stream_rejects_reordered_headers(spark, tmp_path):
+    import pytest
+
+    landing = tmp_path / "landing" / "v" / "01-04-2022"
+    landing.mkdir(parents=True)
+    (landing / "a.csv").write_text("sensor_id,time_nano,city,metric,value,battery_pct,firmware\n"
+                                   "s1,1648771203930224648,V,pm10,1,1,x\n")
+    q = jobs.stream_sensor_feed(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "chk"))
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q.stop()

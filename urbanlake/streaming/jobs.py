@@ -34,8 +34,7 @@ def _trigger(writer, available_now: bool, interval: str):
 def read_feed_stream(spark: SparkSession, landing: str, schema: str = SENSOR_SCHEMA,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Sensor CSV files arriving below ``landing`` (any depth) as a stream."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "mode"}
-    reader = spark.readStream.schema(schema).options(**opts)
+    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(landing)
