@@ -123,3 +123,16 @@ def test_preview_infers_schema_and_narrows_to_time_columns(spark, tmp_path):
     assert rows.columns == ["time_date"] and rows.count() == 8
     _, few = preview_csv_tree(spark, src, n=3, order_by=["time_date"])
     assert few.count() == 3
+
+
+def test_dynamic_overwrite_leaves_other_dates_alone(spark, tmp_path):
+    target = str(tmp_path / "target")
+    full = _tree(tmp_path, WEATHER)
+    partition_text_feed(spark, full, target, WEATHER_SCHEMA)
+    only_second = tmp_path / "second"
+    (only_second / "velmora/02-04-2022").mkdir(parents=True)
+    (only_second / "velmora/02-04-2022/b.csv").write_text(HEADER + "\n2022-04-02 05:00:00,Velmora,st-9,1,2,3,4,new\n")
+    partition_text_feed(spark, str(only_second), target, WEATHER_SCHEMA, mode="dynamic")
+    out = read_curated(spark, target)
+    assert out.where("date = DATE'2022-04-01'").count() == 3
+    assert [r.station for r in out.where("date = DATE'2022-04-02'").collect()] == ["st-9"]
