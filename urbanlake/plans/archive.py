@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake.functions.keys import normalize_prefix, rebase_key
+from urbanlake.operators.ranking import global_row_number
 from urbanlake.operators.manifest import drop_folder_markers, in_day_range, under_prefix, with_day_folder
 from urbanlake.sinks.objects import copy_objects, copy_summary, run_once
 from urbanlake.sources.objects import inventory_manifest
@@ -62,13 +63,12 @@ def day_range_plan(
 
 
 def folders_seen(manifest: DataFrame, prefix: str) -> DataFrame:
-    """Distinct day folders under the prefix before any day filter, ranked as text."""
-    from pyspark.sql import Window
+    """Distinct day folders under the prefix before any day filter, ranked as text.
 
+    The ranking is distributed (see :func:`urbanlake.operators.ranking.global_row_number`).
+    """
     distinct = day_folders(manifest, prefix).select("date_folder").distinct()
-    return distinct.select(
-        "date_folder", F.row_number().over(Window.orderBy("date_folder")).alias("rank")
-    )
+    return global_row_number(distinct, "date_folder").select("date_folder", "rank")
 
 
 def archive_prefix(
