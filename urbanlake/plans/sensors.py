@@ -358,3 +358,40 @@ SELECT sensor_id, count(*) AS reports,
                  / ((max(us) - min(us)) / 86400000000.0) END AS drain_pct_per_day
 FROM ({_DATED}) s WHERE battery_pct IS NOT NULL GROUP BY sensor_id
 """
+
+
+STALE_AFTER_HOURS = 24
+
+
+def stale_sensors(spark: SparkSession, tables_dir: str, hours: int = STALE_AFTER_HOURS) -> DataFrame:
+    """Sensors whose latest dated reading is more than ``hours`` before the feed's latest.
+
+    Per sensor the latest reading (ties: the greater city, then the greater value, a null
+    value counting lowest) gives ``last_seen``,
+    its city and value.  The per-sensor table is small and checkpointed, so the feed-wide
+    latest time (a scalar subquery) and the filter read it instead of the readings.
+    """
+    latest = reliable_checkpoint(
+        dated_sensor_rows(spark, tables_dir)
+        .groupBy("sensor_id")
+        .agg(F.max(F.struct("timestamp", "city", "value")).alias("m"))
+        .select("sensor_id", F.col("m.timestamp").alias("last_seen"), F.col("m.city").alias("city"),
+                F.col("m.value").alias("last_value"))
+    )
+    feed_last = latest.agg(F.max(F.unix_micros("last_seen"))).scalar()
+    silent = (feed_last - F.unix_micros("last_seen")) / F.lit(3_600_000_000.0)
+    return latest.withColumn("hours_silent", silent).where(F.col("hours_silent") > hours).select(
+        "sensor_id", "city", "last_seen", "last_value", "hours_silent"
+    )
+
+
+STALE_SENSORS_SQL = f"""
+WITH l AS (
+    SELECT sensor_id, city, timestamp AS last_seen, value AS last_value, us FROM (
+        SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY us DESC, city DESC, value DESC NULLS LAST) AS r
+        FROM ({_DATED}) s
+    ) WHERE r = 1
+)
+SELECT sensor_id, city, last_seen, last_value, (max(us) OVER () - us) / 3600000000.0 AS hours_silent
+FROM l QUALIFY (max(us) OVER () - us) / 3600000000.0 > 24
+"""
