@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urbanlake.functions.json_text import is_json_object, parse_object, variant_type
 from urbanlake.functions.notifications import has_bucket_and_key, parse_records, starts_with_any
 from urbanlake.functions.time import utc_date
 from urbanlake.session import new_workspace, reliable_checkpoint
@@ -193,28 +194,43 @@ def most_registered_files(spark: SparkSession, tables_dir: str, k: int = TOP_FIL
 def notification_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries, distinct messages, records, registrations and dead letters per day.
 
-    Everything is attributed to the UTC day its message was received.
+    Everything is attributed to the UTC day its message was received.  One scan: copies
+    are counted while collapsing them (hash aggregation), each distinct message's records
+    are counted inside its array with higher-order functions (no explode), and one more
+    aggregation sums per day.
     """
-    raw = read_table(spark, tables_dir, "notification_messages").withColumn(
-        "day", utc_date("received_at")
+    raw = read_table(spark, tables_dir, "notification_messages")
+    messages = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    j = parse_object(F.col("body"), "Records variant")
+    good = is_json_object(F.col("body"), j)
+    recs = j["Records"]
+    arr = F.when(good & variant_type(recs).startswith("ARRAY"), F.try_variant_get(recs, "$", "array<variant>"))
+
+    def complete(r):
+        bucket = F.try_variant_get(r, "$.s3.bucket.name", "string")
+        key = F.try_variant_get(r, "$.s3.object.key", "string")
+        return F.coalesce((bucket != "") & (key != ""), F.lit(False))
+
+    def accepted(r):
+        key = F.try_variant_get(r, "$.s3.object.key", "string")
+        return complete(r) & F.coalesce(starts_with_any(key, ALLOWED_PREFIXES), F.lit(False))
+
+    def count(c):
+        return F.coalesce(F.size(c), F.lit(0))
+
+    per_message = messages.select(
+        utc_date("received_at").alias("day"),
+        "copies",
+        count(arr).alias("records"),
+        count(F.filter(arr, accepted)).alias("accepted"),
+        (count(F.filter(arr, lambda r: ~complete(r))) + F.when(good, 0).otherwise(1)).alias("dead"),
     )
-    deliveries = raw.groupBy("day").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.count_distinct("seq").alias("messages")
-    )
-    recs = parse_records(distinct_messages(raw))
-    accepted = F.col("good") & has_bucket_and_key() & starts_with_any(F.col("key"), ALLOWED_PREFIXES)
-    per_day = recs.groupBy("day").agg(
-        F.count_if(F.col("good")).alias("records"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(~F.col("good") | ~has_bucket_and_key()).alias("dead_letters"),
-    )
-    return deliveries.join(per_day, "day", "left").select(
-        "day",
-        "deliveries",
-        "messages",
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.coalesce("accepted", F.lit(0)).alias("accepted"),
-        F.coalesce("dead_letters", F.lit(0)).alias("dead_letters"),
+    return per_message.groupBy("day").agg(
+        F.sum("copies").cast("long").alias("deliveries"),
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("records").cast("long").alias("records"),
+        F.sum("accepted").cast("long").alias("accepted"),
+        F.sum("dead").cast("long").alias("dead_letters"),
     )
 
 
