@@ -138,3 +138,15 @@ def test_compressed_suffixes_are_copied_as_bytes(spark, tmp_path):
     assert (tmp_path / "d" / "x" / "b.csv.zst").read_bytes() == b"not really zstd"
     got = read_objects(spark.createDataFrame([("a.csv.gz",)], "key string"), str(root)).first()
     assert got.content == data
+
+
+def test_listing_keeps_hidden_and_deep_files(spark, tmp_path):
+    root = tmp_path / "store"
+    files = ["f/a/.hidden.csv", "f/a/_meta.csv", "f/b/c/d/e/deep.csv", "f/top.csv", "g/other.csv"]
+    for k in files:
+        (root / k).parent.mkdir(parents=True, exist_ok=True)
+        (root / k).write_bytes(b"x")
+    got = sorted(r.key for r in list_objects(spark, str(root), "f/", parallelism=3).collect())
+    assert got == sorted(k for k in files if k.startswith("f/"))
+    everything = sorted(r.key for r in list_objects(spark, str(root)).collect())
+    assert everything == sorted(files)
