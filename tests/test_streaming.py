@@ -107,3 +107,25 @@ def test_sensor_stream_rejects_reordered_headers(spark, tmp_path):
     with pytest.raises(Exception):
         q.awaitTermination()
     q.stop()
+
+
+def test_failed_registry_batch_is_replayed_after_restart(spark, tmp_path):
+    import pytest
+
+    landing, chk = str(tmp_path / "in"), str(tmp_path / "chk")
+    log, dead = tmp_path / "log", tmp_path / "dead"
+
+    def msg(seq, key):
+        body = json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}}]})
+        return (seq, f"m{seq}", T, body)
+
+    _land(spark, [msg(1, "bronze/weather/a.csv"), (2, "m2", T, "{bad")], jobs.MESSAGE_SCHEMA, landing)
+    dead.write_text("a file where the dead-letter table should go")  # made up for the test: blocks the write
+    q = jobs.stream_file_registry(spark, landing, str(log), str(dead), chk)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q.stop()
+    dead.unlink()
+    _run(jobs.stream_file_registry(spark, landing, str(log), str(dead), chk))
+    assert [(r.seq, r.filename) for r in spark.read.parquet(str(log)).collect()] == [(1, "bronze/weather/a.csv")]
+    assert [(r.seq, r.error) for r in spark.read.parquet(str(dead)).collect()] == [(2, registry.INVALID_BODY)]
