@@ -80,3 +80,74 @@ def unseen(batch: DataFrame, logs: list[str], key: str, batch_id: int) -> DataFr
     if seen is None:
         return batch
     return batch.join(seen.distinct(), key, "left_anti")
+
+
+def _newest_snapshot(spark, snapshot_root: str) -> tuple[int, DataFrame] | None:
+    from pyspark.errors import AnalysisException
+
+    if _written(snapshot_root) is False:
+        return None
+    try:
+        snaps = spark.read.parquet(snapshot_root)
+    except AnalysisException:
+        return None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return int(upto), snaps.where(F.col("upto") == F.lit(int(upto))).drop("upto")
+
+
+def compact(
+    spark,
+    log_path: str,
+    snapshot_root: str,
+    keys: list[str],
+    order: list[str],
+    values: list[str],
+) -> int | None:
+    """Fold the change log into a new snapshot of current rows; returns the last batch folded.
+
+    Long-running streams add a batch partition per trigger, so reading current rows from
+    the whole log grows without bound.  This folds the newest snapshot and the batches
+    after it into a new ``upto=N`` folder below ``snapshot_root``; earlier snapshots are
+    read, never overwritten, so concurrent readers are not disturbed.
+    """
+    log = read_log(spark, log_path)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    newest = _newest_snapshot(spark, snapshot_root)
+    done = newest[0] if newest else -1
+    if done >= upto:
+        return done
+    cols = [*keys, *order, *values]
+    rows = log.where((F.col("batch_id") > F.lit(done)) & (F.col("batch_id") <= F.lit(int(upto)))).select(*cols)
+    if newest:
+        rows = newest[1].select(*cols).unionByName(rows)
+    latest_by_key(rows, keys, order, values).write.mode("overwrite").parquet(f"{snapshot_root}/upto={int(upto)}")
+    return int(upto)
+
+
+def read_current(
+    spark,
+    log_path: str,
+    snapshot_root: str,
+    keys: list[str],
+    order: list[str],
+    values: list[str],
+) -> DataFrame:
+    """Current rows: the newest snapshot with the log batches written after it."""
+    newest = _newest_snapshot(spark, snapshot_root)
+    log = read_log(spark, log_path)
+    cols = [*keys, *order, *values]
+    parts = []
+    if newest:
+        parts.append(newest[1].select(*cols))
+    if log is not None:
+        parts.append(log.where(F.col("batch_id") > F.lit(newest[0] if newest else -1)).select(*cols))
+    if not parts:
+        raise FileNotFoundError(f"neither {log_path} nor {snapshot_root} has been written")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_by_key(rows, keys, order, values)
