@@ -216,7 +216,8 @@ def notification_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame
         return complete(r) & F.coalesce(starts_with_any(key, ALLOWED_PREFIXES), F.lit(False))
 
     def count(c):
-        return F.coalesce(F.size(c), F.lit(0))
+        # size(null) is -1 when ANSI mode is off, so test for null explicitly.
+        return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
     per_message = messages.select(
         utc_date("received_at").alias("day"),
