@@ -94,6 +94,10 @@ def test_hourly_counts_include_late_readings(spark, tmp_path):
         _run(jobs.sensor_hourly_counts_stream(spark, str(landing), result, chk))
     got = sorted((r.hour.isoformat(), r.readings) for r in jobs.hourly_counts(spark, result).collect())
     assert got == [("2022-03-23T01:00:00", 1), ("2022-04-01T00:00:00", 3)]
+    snaps = str(tmp_path / "snapshots")
+    assert jobs.compact_hourly_counts(spark, result, snaps) is not None
+    again = sorted((r.hour.isoformat(), r.readings) for r in jobs.hourly_counts(spark, result, snaps).collect())
+    assert again == got
 
 
 def test_sensor_stream_rejects_reordered_headers(spark, tmp_path):

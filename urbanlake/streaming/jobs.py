@@ -18,7 +18,7 @@ from urbanlake.functions.time import utc_hour, with_nanos_time
 from urbanlake.plans import orders as order_plan
 from urbanlake.plans import registry as registry_plan
 from urbanlake.plans import relay as relay_plan
-from urbanlake.sinks.keyed import read_log, unseen, write_batch
+from urbanlake.sinks.keyed import compact, latest_by_key, read_current, read_log, unseen, write_batch
 from urbanlake.sinks.objects import copy_objects, run_once
 from urbanlake.sources.csv_tree import CSV_OPTIONS, SENSOR_SCHEMA
 
@@ -94,14 +94,25 @@ def sensor_hourly_counts_stream(spark: SparkSession, landing: str, result: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def hourly_counts(spark: SparkSession, result: str) -> DataFrame:
-    """Current count per city and hour: the value from the latest batch that updated it."""
-    log = spark.read.parquet(result)
-    return (
-        log.groupBy("city", "hour")
-        .agg(F.max(F.struct("batch_id", "readings")).alias("m"))
-        .select("city", "hour", F.col("m.readings").alias("readings"))
-    )
+HOURLY_KEYS = (["city", "hour"], ["batch_id"], ["readings"])
+
+
+def hourly_counts(spark: SparkSession, result: str, snapshots: str | None = None) -> DataFrame:
+    """Current count per city and hour: the value from the latest batch that updated it.
+
+    With ``snapshots`` (see :func:`compact_hourly_counts`) only the batches written after
+    the newest snapshot are read from the log.
+    """
+    if snapshots:
+        current = read_current(spark, result, snapshots, *HOURLY_KEYS)
+    else:
+        current = latest_by_key(spark.read.parquet(result), *HOURLY_KEYS)
+    return current.select("city", "hour", "readings")
+
+
+def compact_hourly_counts(spark: SparkSession, result: str, snapshots: str) -> int | None:
+    """Fold the running counts written so far into a snapshot (safe while the stream runs)."""
+    return compact(spark, result, snapshots, *HOURLY_KEYS)
 
 
 def stream_order_requests(spark: SparkSession, landing: str, orders_path: str, outcomes_path: str,
