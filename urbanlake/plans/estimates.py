@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake.functions.estimates import flatten_estimates, keyed_estimates
+from urbanlake.sinks.objects import run_once
 from urbanlake.sources.tables import read_table
 
 ENTRY_COLUMNS = ["response_id", "pos", "request_date", "for_date", "name", "estimated_no_people"]
@@ -145,9 +146,7 @@ def load_estimates(fetched: DataFrame, results_path: str) -> tuple[DataFrame, Da
     Returns ``(entries, failures)``: the flat estimate rows and the dates whose fetch
     failed, so that failures are reported and never silently skipped.
     """
-    spark = fetched.sparkSession
-    fetched.write.mode("overwrite").parquet(results_path)
-    results = spark.read.parquet(results_path)
+    results = run_once(fetched, results_path)
     numbered = results.withColumn("response_id", F.monotonically_increasing_id())
     entries = flatten_estimates(numbered).select(*ENTRY_COLUMNS)
     failures = results.where(F.col("error").isNotNull()).select("request_date", "status_code", "error")

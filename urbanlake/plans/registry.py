@@ -121,7 +121,9 @@ def current_registry(base: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def write_registry_snapshot(registry: DataFrame, path: str) -> None:
-    registry.write.mode("overwrite").parquet(path)
+    """Write the merged registry to a new path (an existing path is an error: the merge
+    may be reading the previous snapshot, and a path is never replaced in place)."""
+    registry.write.mode("errorifexists").parquet(path)
 
 
 # ---------------------------------------------------------------------------------------

@@ -139,13 +139,15 @@ def write_objects(objects: DataFrame, dst_root: str, content_type: str | None =
     )
 
 
-def run_once(results: DataFrame, path: str) -> DataFrame:
+def run_once(results: DataFrame, path: str, replace_own: bool = False) -> DataFrame:
     """Execute a side-effecting plan exactly once by writing its rows, then read them back.
 
     Later summaries read the written table, so counting the results never repeats the
-    copies.
+    copies.  An existing ``path`` is an error, so nothing a caller already has is ever
+    replaced; ``replace_own`` is for paths a job derives for itself (for example one per
+    streaming batch), which a replay of that batch may rewrite.
     """
-    results.write.mode("overwrite").parquet(path)
+    results.write.mode("overwrite" if replace_own else "errorifexists").parquet(path)
     return results.sparkSession.read.parquet(path)
 
 

@@ -187,6 +187,7 @@ def stream_file_relay(spark: SparkSession, landing: str, src_root: str, dst_root
         copies = run_once(
             copy_objects(best.select("key", "dest_key"), src_root, dst_root, content_type=relay_plan.CONTENT_TYPE),
             f"{rows_path}_copies/batch_id={batch_id}",
+            replace_own=True,
         )
         failed = copies.where(~F.col("ok")).count()
         if failed:
