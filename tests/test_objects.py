@@ -150,3 +150,18 @@ def test_listing_keeps_hidden_and_deep_files(spark, tmp_path):
     assert got == sorted(k for k in files if k.startswith("f/"))
     everything = sorted(r.key for r in list_objects(spark, str(root)).collect())
     assert everything == sorted(files)
+
+
+def test_result_tables_never_replace_an_existing_path(spark, tmp_path):
+    import pytest
+
+    from urbanlake.sinks.objects import run_once
+
+    keep = tmp_path / "existing"
+    keep.mkdir()
+    (keep / "precious.txt").write_text("kept")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(Exception):
+        run_once(df, str(keep))
+    assert (keep / "precious.txt").read_text() == "kept"
+    assert run_once(df, str(tmp_path / "fresh")).count() == 1
