@@ -136,3 +136,18 @@ def test_dynamic_overwrite_leaves_other_dates_alone(spark, tmp_path):
     out = read_curated(spark, target)
     assert out.where("date = DATE'2022-04-01'").count() == 3
     assert [r.station for r in out.where("date = DATE'2022-04-02'").collect()] == ["st-9"]
+
+
+def test_cli_streams_sensor_files(spark, tmp_path):
+    from urbanlake.cli import main
+
+    header = "time_nano,sensor_id,city,metric,value,battery_pct,firmware"
+    p = tmp_path / "landing" / "v" / "01-04-2022" / "a.csv"
+    p.parent.mkdir(parents=True)
+    p.write_text(header + "\n1648771203930224648,s1,V,pm10,1.5,50,1.0\nabc,s1,V,pm10,1,1,x\n")
+    args = ["stream-sensor", "--landing", str(tmp_path / "landing"), "--target", str(tmp_path / "out"),
+            "--checkpoint", str(tmp_path / "chk")]
+    report = main(args)
+    assert report["rows"] == 2
+    assert read_curated(spark, str(tmp_path / "out")).count() == 1
+    assert main(args)["rows"] == 0
