@@ -133,3 +133,22 @@ def test_failed_registry_batch_is_replayed_after_restart(spark, tmp_path):
     _run(jobs.stream_file_registry(spark, landing, str(log), str(dead), chk))
     assert [(r.seq, r.filename) for r in spark.read.parquet(str(log)).collect()] == [(1, "bronze/weather/a.csv")]
     assert [(r.seq, r.error) for r in spark.read.parquet(str(dead)).collect()] == [(2, registry.INVALID_BODY)]
+
+
+def test_relay_stream_keeps_the_highest_seq_across_batches(spark, tmp_path):
+    store = tmp_path / "store"
+    for key, data in {"a/x.csv": b"from a", "b/x.csv": b"from b"}.items():
+        (store / key).parent.mkdir(parents=True, exist_ok=True)
+        (store / key).write_bytes(data)
+
+    def event(key):
+        return json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}}]})
+
+    landing, chk, rows, out = str(tmp_path / "in"), str(tmp_path / "chk"), str(tmp_path / "rows"), tmp_path / "out"
+    _land(spark, [(5, T, event("a/x.csv"))], jobs.RELAY_EVENT_SCHEMA, landing)
+    _run(jobs.stream_file_relay(spark, landing, str(store), str(out), rows, chk))
+    _land(spark, [(3, T, event("b/x.csv")), (7, T, "{}")], jobs.RELAY_EVENT_SCHEMA, landing)
+    _run(jobs.stream_file_relay(spark, landing, str(store), str(out), rows, chk))
+    assert (out / "processed" / "x.csv").read_bytes() == b"from a"
+    got = {r.seq: (r.status, r.final) for r in jobs.relay_rows_table(spark, rows).collect()}
+    assert got == {5: ("done", True), 3: ("done", False), 7: ("error", False)}
