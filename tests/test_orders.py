@@ -154,3 +154,59 @@ def test_read_messages_batch_and_stream(spark, tmp_path):
     (tmp_path / "m.json").write_text('{"seq": 1, "received_at": "2022-04-01T00:00:00Z", "body": "{}"}\n')
     assert read_messages(spark, str(tmp_path)).first().seq == 1
     assert read_messages(spark, str(tmp_path), streaming=True).isStreaming
+
+
+def _handled(tables):
+    raw = pd.read_parquet(os.path.join(tables, "order_requests.parquet")).drop_duplicates("seq")
+    out = raw.apply(lambda r: _python_handler(r.body), axis=1, result_type="expand")
+    out.columns = ["status_code", "message", "order_id", "amount"]
+    df = pd.concat([raw.reset_index(drop=True), out.reset_index(drop=True)], axis=1)
+    df["day"] = pd.to_datetime(df.received_at, utc=True).dt.date
+    df["is_big"] = (df.status_code == 200) & (df.amount >= 100.0)
+    return df
+
+
+def _same_float(a, b):
+    if a is None or b is None or (isinstance(a, float) and math.isnan(a)):
+        return (a is None and b is None) or (isinstance(b, float) and math.isnan(b)) or (a is None) == (b is None)
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_reports_match_brute_force(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    df = _handled(tables)
+    acc = df[df.status_code == 200].sort_values("seq")
+
+    cur = {r.order_id: (r.amount, r.last_seq) for r in orders.current_orders(spark, tables).collect()}
+    want = {oid: (g.amount.iloc[-1], g.seq.iloc[-1]) for oid, g in acc.groupby("order_id")}
+    assert cur.keys() == want.keys()
+    for k, (a, s) in want.items():
+        assert cur[k][1] == s and _same_float(cur[k][0], a)
+
+    summary = {(r.status_code, r.message): (r.requests, r.big)
+               for r in orders.order_outcome_summary(spark, tables).collect()}
+    want = {(int(s), None if s == 200 else m): (len(g), int(g.is_big.sum()))
+            for (s, m), g in df.fillna({"message": ""}).groupby(["status_code", "message"])}
+    assert summary == want
+
+    daily = {r.day: (r.accepted, r.big, r.total_amount) for r in orders.big_orders_daily(spark, tables).collect()}
+    for day, g in acc.groupby("day"):
+        fin = g.amount[g.amount.apply(math.isfinite)]
+        total = float(fin.sum()) if len(fin) else None
+        assert daily[day][:2] == (len(g), int(g.is_big.sum()))
+        assert (daily[day][2] is None) == (total is None) and (total is None or math.isclose(daily[day][2], total))
+    assert len(daily) == acc.day.nunique()
+
+    revs = {r.order_id: r for r in orders.order_amount_revisions(spark, tables).collect()}
+    for oid, g in acc.groupby("order_id"):
+        distinct = len({("nan" if math.isnan(a) else a) for a in g.amount})
+        if distinct >= 2:
+            r = revs.pop(oid)
+            assert (r.submissions, r.distinct_amounts) == (len(g), distinct)
+            assert _same_float(r.first_amount, g.amount.iloc[0]) and _same_float(r.last_amount, g.amount.iloc[-1])
+    assert not revs
+
+    quarantine = {r.seq: (r.body, r.message) for r in orders.order_request_quarantine(spark, tables).collect()}
+    rejected = df[df.status_code == 400]
+    assert quarantine == {r.seq: (r.body, r.message) for r in rejected.itertuples()}
