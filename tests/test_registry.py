@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from urbanlake.plans import registry
@@ -63,3 +65,72 @@ def test_register_files_replay_is_harmless(spark, tmp_path):
     assert spark.read.parquet(log).count() == 4
     assert spark.read.parquet(dead).count() == 4
     assert spark.read.parquet(log).where(F.col("timestamp") > 1_600_000_000).count() == 4
+
+
+def _python_records(tables):
+    import os
+
+    import pandas as pd
+
+    prefixes = ("bronze/pollution/", "bronze/sensor/", "bronze/weather/")
+    raw = pd.read_parquet(os.path.join(tables, "notification_messages.parquet")).drop_duplicates("seq")
+    accepted = []
+    for m in raw.itertuples():
+        try:
+            doc = json.loads(m.body, parse_constant=lambda x: (_ for _ in ()).throw(ValueError(x)))
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("Records"), list):
+            continue
+        for pos, rec in enumerate(doc["Records"]):
+            s3 = rec.get("s3") if isinstance(rec, dict) else None
+            bucket = ((s3 or {}).get("bucket") or {}).get("name") if isinstance(s3, dict) else None
+            key = ((s3 or {}).get("object") or {}).get("key") if isinstance(s3, dict) else None
+            if bucket and key and key.startswith(prefixes):
+                accepted.append((m.seq, pos, key, m.received_at, rec.get("eventTime")))
+    return accepted
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_registry_matches_brute_force(spark, data_dir, folder):
+    import os
+
+    import pandas as pd
+
+    tables = os.path.join(data_dir, folder)
+    base = pd.read_parquet(os.path.join(tables, "file_registry.parquet"))
+    want = {r.filename: (r.status, r.timestamp, None) for r in base.itertuples()}
+    for seq, pos, key, _, _ in sorted(_python_records(tables)):
+        want[key] = (0, None, seq)
+    got = {r.filename: r for r in registry.current_registry(
+        registry.read_table(spark, tables, "file_registry"),
+        registry.registrations(registry.notification_records(registry.read_table(spark, tables, "notification_messages"))),
+    ).collect()}
+    assert got.keys() == want.keys()
+    for name, (status, ts, seq) in want.items():
+        assert (got[name].status, got[name].last_seq) == (status, seq)
+        if seq is None:
+            assert got[name].timestamp == ts
+
+
+def test_lag_quantiles_within_rank_tolerance(spark, data_dir):
+    import os
+
+    tables = os.path.join(data_dir, "sf0.01")
+    lags = {}
+    for _, _, key, received, event in _python_records(tables):
+        try:
+            t = dt.datetime.strptime(event, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+        except (TypeError, ValueError):
+            continue
+        day = received.astimezone(dt.timezone.utc).date()
+        lags.setdefault((key.split("/")[1], day), []).append((received - t).total_seconds())
+    got = registry.notification_lag_quantiles(spark, tables).collect()
+    assert len(got) == len(lags)
+    for r in got:
+        values = sorted(lags[(r.feed, r.day)])
+        assert r.records == len(values)
+        for p, v in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s)):
+            below = sum(1 for x in values if x < v - 1e-6)
+            upto = sum(1 for x in values if x <= v + 1e-6)
+            assert below - 0.01 * len(values) <= p * len(values) <= upto + 0.01 * len(values)
