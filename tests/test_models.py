@@ -50,3 +50,32 @@ def test_kmeans_assigns_each_profile_to_its_nearest_group(spark):
             mapping.setdefault(r.truth, set()).add(r.cluster)
     assert all(len(v) == 1 for v in mapping.values())
     assert len({next(iter(v)) for v in mapping.values()}) == 3
+
+
+def test_pm10_model_beats_persistence_on_held_out_days(spark, sf001):
+    from urbanlake.plans.models import pm10_forecast_model
+
+    rows = pm10_forecast_model(spark, sf001).collect()
+    n = sum(r.test_rows for r in rows)
+    assert n > 0
+    model = sum(r.rmse ** 2 * r.test_rows for r in rows) / n
+    baseline = sum(r.baseline_rmse ** 2 * r.test_rows for r in rows) / n
+    assert model < baseline
+
+
+def test_visitor_forecast_covers_each_city_for_a_week(spark, sf001):
+    from urbanlake.plans.models import visitor_estimate_forecast
+
+    per_city = {}
+    for r in visitor_estimate_forecast(spark, sf001).collect():
+        per_city.setdefault(r.city_key, []).append(r.for_date)
+        assert r.predicted_estimate == r.predicted_estimate
+    assert per_city and all(len(set(d)) == 7 for d in per_city.values())
+
+
+def test_station_clusters_cover_every_station(spark, sf001):
+    from urbanlake.plans.models import station_pollution_clusters
+
+    rows = station_pollution_clusters(spark, sf001).collect()
+    assert len({(r.city, r.station) for r in rows}) == len(rows)
+    assert {r.cluster for r in rows} <= {0, 1, 2, 3}
