@@ -35,3 +35,15 @@ def test_hot_key_with_many_buckets(spark):
        st.integers(1, 200))
 def test_matches_brute_force(spark, rows, bucket):
     assert _pairs(spark, rows, bucket) == _brute(rows)
+
+
+def test_gap_and_session_reports_do_not_depend_on_bucket_width(spark, sf001):
+    from urbanlake.plans import sensors
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(sensors.sensor_reading_gaps(spark, sf001)) == rows(
+        sensors.sensor_reading_gaps(spark, sf001, bucket_micros=600_000_000))
+    assert rows(sensors.sensor_sessions(spark, sf001)) == rows(
+        sensors.sensor_sessions(spark, sf001, bucket_micros=86_400_000_000))

@@ -16,7 +16,7 @@ from urbanlake.functions.sql_dialect import (
     micros_timestamp_sql,
     nanos_micros_sql,
 )
-from urbanlake.functions.time import utc_hour
+from urbanlake.functions.time import MICROS_PER_HOUR, utc_hour
 from urbanlake.operators.feeds import measure, metric_key, read_dated_feed
 from urbanlake.operators.sequences import consecutive_pairs, timeline
 from urbanlake.session import reliable_checkpoint
@@ -105,10 +105,17 @@ def _sensor_micros(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_reading_gaps(
-    spark: SparkSession, tables_dir: str, min_gap_seconds: int = GAP_SECONDS
+    spark: SparkSession,
+    tables_dir: str,
+    min_gap_seconds: int = GAP_SECONDS,
+    bucket_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
-    """Silences longer than ``min_gap_seconds`` between consecutive readings of a sensor."""
-    pairs = consecutive_pairs(_sensor_micros(spark, tables_dir), "sensor_id", "us")
+    """Silences longer than ``min_gap_seconds`` between consecutive readings of a sensor.
+
+    ``bucket_micros`` is the timeline slice one task handles per sensor; narrow it when a
+    single sensor reports so often that an hour of its readings is too much for a task.
+    """
+    pairs = consecutive_pairs(_sensor_micros(spark, tables_dir), "sensor_id", "us", bucket_micros)
     return pairs.where((F.col("us") - F.col("prev_us")) > F.lit(min_gap_seconds * 1_000_000)).select(
         "sensor_id",
         F.timestamp_micros("prev_us").alias("gap_start"),
@@ -118,7 +125,10 @@ def sensor_reading_gaps(
 
 
 def sensor_sessions(
-    spark: SparkSession, tables_dir: str, split_seconds: int = SESSION_GAP_SECONDS
+    spark: SparkSession,
+    tables_dir: str,
+    split_seconds: int = SESSION_GAP_SECONDS,
+    bucket_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
     """Activity sessions per sensor, split where readings pause for over ``split_seconds``.
 
@@ -126,7 +136,7 @@ def sensor_sessions(
     equal its whole span minus the long pauses, so both come from aggregates over the
     consecutive pairs without materialising the sessions.
     """
-    line = timeline(_sensor_micros(spark, tables_dir), "sensor_id", "us")
+    line = timeline(_sensor_micros(spark, tables_dir), "sensor_id", "us", bucket_micros)
     limit = F.lit(split_seconds * 1_000_000)
     pauses = (
         line.pairs.withColumn("gap", F.col("us") - F.col("prev_us"))
