@@ -151,3 +151,11 @@ def test_cli_streams_sensor_files(spark, tmp_path):
     assert report["rows"] == 2
     assert read_curated(spark, str(tmp_path / "out")).count() == 1
     assert main(args)["rows"] == 0
+
+
+def test_unknown_write_mode_is_rejected(spark, tmp_path):
+    from urbanlake.sinks.parquet import write_by_date
+
+    df = spark.createDataFrame([(dt.date(2022, 4, 1), 1)], "date date, x int")
+    with pytest.raises(ValueError):
+        write_by_date(df, str(tmp_path / "t"), mode="merge")

@@ -165,3 +165,18 @@ def test_result_tables_never_replace_an_existing_path(spark, tmp_path):
         run_once(df, str(keep))
     assert (keep / "precious.txt").read_text() == "kept"
     assert run_once(df, str(tmp_path / "fresh")).count() == 1
+
+
+def test_copies_refuse_keys_that_escape_the_root(spark, tmp_path):
+    from urbanlake.sinks.objects import copy_objects
+
+    root = tmp_path / "store"
+    root.mkdir()
+    (root / "a.csv").write_bytes(b"a")
+    plan = spark.createDataFrame(
+        [("a.csv", "../outside.csv"), ("a.csv", "/abs.csv"), ("a.csv", "ok/a.csv"), ("a.csv", "dir/")],
+        "key string, dest_key string")
+    got = {r.dest_key: (r.ok, r.error) for r in copy_objects(plan, str(root), str(tmp_path / "dst")).collect()}
+    assert got["ok/a.csv"] == (True, None)
+    assert all(not ok and err for k, (ok, err) in got.items() if k != "ok/a.csv")
+    assert not (tmp_path / "outside.csv").exists()
