@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanlake.llm import common, mixing, packing, secret_scan, toxicity
+from urbanlake.llm import common, jaccard_join, mixing, packing, secret_scan, toxicity
 from urbanlake.sources.tables import read_table
 
 
@@ -14,6 +14,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where("predicted = 0").select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return jaccard_join.one_of_each_group(docs)
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts masked."""
     return secret_scan.mask_secrets(docs)
@@ -31,6 +36,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
     ("secrets", mask_secrets),
     ("mix", mix_sources),
     ("packing", pack),
@@ -41,5 +47,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the stages to the documents; each one's result is saved for the next."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = common.saved(stage(spark, docs, tables_dir), name)
+        docs = common.saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, tables_dir)
