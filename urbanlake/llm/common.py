@@ -53,12 +53,11 @@ def part_starts(df: DataFrame, size: str, group: str | None = None) -> DataFrame
     """For each part (and ``group``): the total ``size`` of the parts before it, as ``part_start``.
 
     Parts follow each other in the order of their files. The table has one row per part and
-    group, however many rows the parts have.
+    group, however many rows the parts have. It is saved, so that a join with it knows its size and
+    leaves the rows where they are while it is small.
     """
     by = [group] if group else []
     earlier = Window.partitionBy(*by).orderBy(*PART).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        df.groupBy(*PART, *by)
-        .agg(F.sum(size).alias("part_size"))
-        .select(*PART, *by, F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("part_start"))
-    )
+    parts = df.groupBy(*PART, *by).agg(F.sum(size).alias("part_size"))
+    start = F.coalesce(F.sum("part_size").over(earlier), F.lit(0))
+    return saved(parts.select(*PART, *by, start.alias("part_start")), "part-starts")
