@@ -23,6 +23,8 @@ GRAM = 16
 WINDOWS = LENGTH - GRAM + 1
 BEFORE = LENGTH - GRAM
 PIECE = 1 << 20
+#: A byte that no UTF-8 text has.
+PADDING = 0xFF
 BYTE_VALUES = np.random.default_rng(50).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 FACTORS = {n: np.uint64(pow(0x9E3779B97F4A7C15, n, 2**64)) for n in range(1, LENGTH + 1)}
 
@@ -80,27 +82,25 @@ def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [anchors(data) for data in _bytes(batch.column("text"))]
-        counts = [len(x) for x, _ in found]
-        keys, ids = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False), counts) for c in ("key", "doc_id"))
+        keys = np.repeat(batch.column("key").to_numpy(zero_copy_only=False), [len(x) for x, _ in found])
         places = np.concatenate([*(x for x, _ in found), np.empty(0, np.int64)]).astype(np.int32)
         grams = np.concatenate([*(x for _, x in found), np.empty(0, np.uint64)]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(grams), pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(places)],
-            ["gram", "doc_id", "key", "place"],
+            [pa.array(grams), pa.array(keys, pa.int64()), pa.array(places)], ["gram", "key", "place"]
         )
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by gram and doc_id, those whose gram several documents have."""
+    """Of rows sorted by gram and key, those whose gram several texts have."""
     rest = None
-    names = ["gram", "doc_id", "key", "place"]
+    names = ["gram", "key", "place"]
 
     def shared(columns):
-        gram, ids = columns[0], columns[1]
-        starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]]) if len(gram) else np.empty(0, np.int64)
-        ends = np.r_[starts[1:], len(gram)]
-        keep = np.repeat(ids[starts] != ids[ends - 1], ends - starts) if len(gram) else np.empty(0, bool)
-        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names)
+        gram, keys = columns[:2]
+        starts = np.flatnonzero(np.diff(gram, prepend=gram[:1] - 1)) if len(gram) else np.empty(0, np.int64)
+        ends = np.append(starts[1:], len(gram)) if len(starts) else starts
+        keep = np.repeat(keys[starts] != keys[ends - 1], ends - starts)
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns[1:]], names[1:])
 
     for batch in batches:
         columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in names]
@@ -109,8 +109,8 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(columns[0]):
             continue
         cut = np.searchsorted(columns[0], columns[0][-1])
-        ids = columns[1][cut:]
-        if ids[0] != ids[-1]:  # already known to be shared: nothing to wait for but one row of the first document
+        if columns[1][cut] != columns[1][-1]:
+            # The last gram is shared already: one row of its first text is enough to tell for the next batch.
             yield shared(columns)
             rest = [c[cut : cut + 1] for c in columns]
         else:
@@ -121,26 +121,26 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all windows that can hold an anchor, with zeros beyond the ends of the text."""
-    names = ["gram", "doc_id", "key", "place", "size", "around"]
+    """The bytes of all windows that can hold an anchor. Beyond the ends of a text is PADDING."""
     width = BEFORE + LENGTH
     for batch in batches:
-        shared = batch.column("shared")
-        for row, data in enumerate(_bytes(batch.column("text"))):
-            own = shared[row].values
-            places = own.field("place").to_numpy(zero_copy_only=False).astype(np.int64)
-            padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
-            around = np.lib.stride_tricks.sliding_window_view(padded, width)[places]
-            n = len(places)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    own.field("gram"), pa.array(np.full(n, batch.column("doc_id")[row].as_py())),
-                    pa.array(np.full(n, batch.column("key")[row].as_py())), own.field("place"),
-                    pa.array(np.full(n, len(data), np.int64)),
-                    pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), n, [None, pa.py_buffer(around.tobytes())]).cast(pa.binary()),
-                ],
-                names,
-            )
+        shared, doc = batch.column("shared"), batch.column("doc")
+        places = [shared[i].values.to_numpy(zero_copy_only=False).astype(np.int64) for i in range(batch.num_rows)]
+        around = []
+        for place, data in zip(places, _bytes(doc.field("text")), strict=True):
+            padded = np.pad(data, (BEFORE, LENGTH), constant_values=PADDING)
+            around.append(np.lib.stride_tricks.sliding_window_view(padded, width)[place].tobytes())
+        counts = [len(x) for x in places]
+        n = sum(counts)
+        for_each = lambda column: pa.array(np.repeat(column.to_numpy(zero_copy_only=False), counts), pa.int64())
+        rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), n, [None, pa.py_buffer(b"".join(around))])
+        yield pa.RecordBatch.from_arrays(
+            [
+                for_each(doc.field("doc_id")), for_each(batch.column("key")),
+                pa.array(np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int32)), rows.cast(pa.binary()),
+            ],
+            ["doc_id", "key", "place", "around"],
+        )
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,29 +150,24 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = batch.num_rows
         if not n:
             continue
-        gram, ids, place, size = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("gram", "doc_id", "place", "size"))
+        ids, place = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "place"))
         around = np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint8).reshape(n, -1)
-        windows = rolling_hashes(around, LENGTH)
-        starts = place[:, None].astype(np.int64) - BEFORE + np.arange(WINDOWS)
-        inside = (starts >= 0) & (starts + LENGTH <= size[:, None])
-        row, bit = np.nonzero(inside)
+        gram = rolling_hashes(around[:, BEFORE : BEFORE + GRAM], GRAM)[:, 0]
         if gram[0] != open_gram:
             known, owners = known[:0], owners[:0]
-        hashes = np.concatenate([known, windows[row, bit]])
-        docs = np.concatenate([owners, ids[row]])
+        hashes = np.concatenate([known, rolling_hashes(around, LENGTH).ravel()])
+        docs = np.concatenate([owners, np.repeat(ids, WINDOWS)])
         order = np.lexsort((docs, hashes))
-        first = np.r_[True, hashes[order][1:] != hashes[order][:-1]] if len(order) else np.empty(0, bool)
+        first = np.append(True, hashes[order][1:] != hashes[order][:-1])
         earliest = np.empty(len(order), np.int64)
         earliest[order] = docs[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        again = (earliest < docs)[len(known) :]
-        bits = np.zeros(n, np.int64)
-        np.bitwise_or.at(bits, row[again], np.int64(1) << bit[again].astype(np.int64))
-        # The last gram can go on: what its windows are, and who had them first.
-        open_gram = gram[-1]
-        goes_on = np.concatenate([np.full(len(known), gram[0] == open_gram), gram[row] == open_gram])
+        again = (earliest < docs)[len(known) :].reshape(n, WINDOWS)
+        bits = again @ (np.int64(1) << np.arange(WINDOWS))
+        # The last gram can go on: keep what its windows are, and which document had each first.
+        of_last = np.concatenate([np.full(len(known), gram[0] == gram[-1]), np.repeat(gram == gram[-1], WINDOWS)])
         firsts = order[first]
-        firsts = firsts[goes_on[firsts]]
-        known, owners = hashes[firsts], docs[firsts]
+        firsts = firsts[of_last[firsts]]
+        open_gram, known, owners = gram[-1], hashes[firsts], docs[firsts]
         hit = bits != 0
         yield pa.RecordBatch.from_arrays(
             [batch.column("key").filter(pa.array(hit)), pa.array(place[hit]), pa.array(bits[hit])], ["key", "place", "bits"]
@@ -182,13 +177,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, kept = [], []
-        for found, data in zip(batch.column("found"), _bytes(batch.column("text")), strict=True):
+        for found, data in zip(batch.column("found"), _bytes(batch.column("doc").field("text")), strict=True):
             edges = np.zeros(len(data) + 1, np.int32)
             if found.is_valid:
                 place = found.values.field("place").to_numpy(zero_copy_only=False).astype(np.int64)
                 bits = found.values.field("bits").to_numpy(zero_copy_only=False)
                 row, bit = np.nonzero(bits[:, None] >> np.arange(WINDOWS) & 1)
                 starts = np.unique(place[row] - BEFORE + bit)
+                starts = starts[(starts >= 0) & (starts + LENGTH <= len(data))]
                 edges[starts] += 1
                 edges[starts + LENGTH] -= 1
             gone = np.diff((np.cumsum(edges) > 0).astype(np.int8), prepend=0)
@@ -209,25 +205,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a null text is empty. Columns named removed or kept are replaced.
     """
     own = [c for c in docs.columns if c not in ("removed", "kept")]
-    texts = docs.select(
-        F.struct(*own).alias("doc"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-        F.xxhash64("doc_id", "text").alias("key"),
-    )
+    # Both joins use the texts in the same form, so that they are shuffled once.
+    texts = docs.select(F.struct(*own).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
     shared = (
-        texts.where("doc_id is not null").select("doc_id", "text", "key")
-        .mapInArrow(_find_anchors, "gram long, doc_id long, key long, place int")
-        .repartition("gram").sortWithinPartitions("gram", "doc_id")
-        .mapInArrow(_keep_shared, "gram long, doc_id long, key long, place int")
-        .groupBy("key").agg(F.collect_set(F.struct("place", "gram")).alias("shared"))
+        texts.where("doc.doc_id is not null").select("key", F.col("doc.text").alias("text"))
+        .mapInArrow(_find_anchors, "gram long, key long, place int")
+        .repartition("gram").sortWithinPartitions("gram", "key")
+        .mapInArrow(_keep_shared, "key long, place int")
+        .groupBy("key").agg(F.collect_set("place").alias("shared"))
     )
+    gram = F.substring("around", BEFORE + 1, GRAM)
     found = (
-        texts.join(shared, "key").select("doc_id", "text", "key", "shared")
-        .mapInArrow(_surroundings, "gram long, doc_id long, key long, place int, size long, around binary")
-        .repartition("gram").sortWithinPartitions("gram", "doc_id")
+        texts.join(shared, "key").select("doc", "key", "shared")
+        .mapInArrow(_surroundings, "doc_id long, key long, place int, around binary")
+        .repartition(gram).sortWithinPartitions(gram, "doc_id")
         .mapInArrow(_compare, "key long, place int, bits long")
         .groupBy("key").agg(F.collect_set(F.struct("place", "bits")).alias("found"))
     )
-    rows = texts.join(found, "key", "left").select("doc", "text", "found")
+    rows = texts.join(found, "key", "left").select("doc", "found")
     schema = f"doc {rows.schema['doc'].dataType.simpleString()}, removed array<long>, kept binary"
     return rows.mapInArrow(_cut, schema).select("doc.*", "removed", "kept")
 
