@@ -35,7 +35,10 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     :func:`parse_object` of the same text)."""
     starts = text.rlike(r"^[ \t\n\r]*\{")
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    return F.coalesce(starts & single & parsed[CORRUPT].isNull(), F.lit(False))
+    # The list parser stops at the list's end and the object parser at the object's: text after either
+    # gets past one of them only.
+    alone = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == F.lit(1)
+    return F.coalesce(starts & single & alone & parsed[CORRUPT].isNull(), F.lit(False))
 
 
 def variant_type(v: Column) -> Column:

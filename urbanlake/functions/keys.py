@@ -13,7 +13,7 @@ def normalize_prefix(prefix: str) -> str:
 
 def relative_key(key: Column, prefix: str) -> Column:
     """The rest of ``key`` after a plain-text ``prefix``."""
-    return F.substring(key, len(prefix) + 1, 1 << 30) if prefix else key
+    return F.substr(key, F.lit(len(prefix) + 1)) if prefix else key
 
 
 def rebase_key(key: Column, src_prefix: str, dst_prefix: str) -> Column:

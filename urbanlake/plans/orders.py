@@ -127,6 +127,10 @@ def current_orders_from(stored: DataFrame) -> DataFrame:
     )
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
 def ingest_orders(
     requests: DataFrame,
     orders_path: str,
@@ -145,8 +149,10 @@ def ingest_orders(
     spark = requests.sparkSession
     validated = validate_orders(distinct_requests(requests), threshold)
     staging = f"{outcomes_path.rstrip('/')}_staging"
-    write_batch(order_outcomes(validated), staging, batch_id)
-    staged = spark.read.parquet(staging).where(F.col("batch_id") == int(batch_id)).select(*OUTCOME_COLUMNS)
+    outcomes = order_outcomes(validated)
+    write_batch(outcomes, staging, batch_id)
+    staged = spark.read.schema(f"{_ddl(outcomes)}, batch_id long").parquet(staging)
+    staged = staged.where(F.col("batch_id") == int(batch_id)).select(*OUTCOME_COLUMNS)
     write_batch(accepted_orders(staged), orders_path, batch_id)
     write_batch(staged, outcomes_path, batch_id)
 
@@ -160,7 +166,8 @@ def ingest_order_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_workspace(spark, "orders")
     requests = read_table(spark, tables_dir, "order_requests")
     ingest_orders(requests, f"{work}/orders", f"{work}/outcomes")
-    return spark.read.parquet(f"{work}/outcomes").select(*OUTCOME_COLUMNS)
+    outcomes = order_outcomes(_validated(spark, tables_dir))
+    return spark.read.schema(_ddl(outcomes)).parquet(f"{work}/outcomes").select(*OUTCOME_COLUMNS)
 
 
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

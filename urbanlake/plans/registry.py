@@ -141,12 +141,18 @@ def parse_notification_records(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def _read_registry_log(messages: DataFrame, path: str) -> DataFrame:
+    """The change log that ``register_files`` made of ``messages``, which can be without rows."""
+    schema = registrations(parse_records(messages)).select(*REGISTRY_COLUMNS).schema
+    return messages.sparkSession.read.schema(schema).parquet(path)
+
+
 def register_arriving_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the registration job into a fresh workspace and read the change log back."""
     work = new_workspace(spark, "registry")
     messages = read_table(spark, tables_dir, "notification_messages")
     register_files(messages, f"{work}/registry_log", f"{work}/dead_letters")
-    return spark.read.parquet(f"{work}/registry_log").select(*REGISTRY_COLUMNS)
+    return _read_registry_log(messages, f"{work}/registry_log")
 
 
 def notification_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +168,7 @@ def current_file_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_table(spark, tables_dir, "notification_messages")
     register_files(messages, f"{work}/registry_log", f"{work}/dead_letters")
     merged = current_registry(
-        read_table(spark, tables_dir, "file_registry"), spark.read.parquet(f"{work}/registry_log")
+        read_table(spark, tables_dir, "file_registry"), _read_registry_log(messages, f"{work}/registry_log")
     )
     write_registry_snapshot(merged, f"{work}/registry")
     return spark.read.parquet(f"{work}/registry")

@@ -44,17 +44,24 @@ def _written(path: str) -> bool | None:
     return filesystem.get_file_info(base).type != pafs.FileType.NotFound
 
 
-def read_log(spark, path: str, before_batch: int | None = None) -> DataFrame | None:
-    """A change log, optionally only batches before ``before_batch``; None if not written yet."""
+def _read_if_written(spark, path: str) -> DataFrame | None:
+    """The table at ``path``; None if nothing is there or it has no rows. Other errors are passed on."""
     from pyspark.errors import AnalysisException
 
     if _written(path) is False:
         return None
     try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before_batch is not None:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_log(spark, path: str, before_batch: int | None = None) -> DataFrame | None:
+    """A change log, optionally only batches before ``before_batch``; None if not written yet."""
+    log = _read_if_written(spark, path)
+    if log is not None and before_batch is not None:
         log = log.where(F.col("batch_id") < F.lit(int(before_batch)))
     return log
 
@@ -82,19 +89,17 @@ def unseen(batch: DataFrame, logs: list[str], key: str, batch_id: int) -> DataFr
     return batch.join(seen.distinct(), key, "left_anti")
 
 
-def _newest_snapshot(spark, snapshot_root: str) -> tuple[int, DataFrame] | None:
-    from pyspark.errors import AnalysisException
+def _finished(snapshot_root: str) -> str:
+    """The table of snapshots written to their end; a snapshot that it lacks is not read."""
+    return f"{snapshot_root.rstrip('/')}_finished"
 
-    if _written(snapshot_root) is False:
-        return None
-    try:
-        snaps = spark.read.parquet(snapshot_root)
-    except AnalysisException:
-        return None
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
+
+def _newest_snapshot(spark, snapshot_root: str) -> tuple[int, DataFrame] | None:
+    finished = _read_if_written(spark, _finished(snapshot_root))
+    if finished is None:
         return None
-    return int(upto), snaps.where(F.col("upto") == F.lit(int(upto))).drop("upto")
+    upto = finished.agg(F.max("upto")).first()[0]
+    return int(upto), spark.read.parquet(f"{snapshot_root}/upto={int(upto)}")
 
 
 def compact(
@@ -127,6 +132,7 @@ def compact(
     if newest:
         rows = newest[1].select(*cols).unionByName(rows)
     latest_by_key(rows, keys, order, values).write.mode("overwrite").parquet(f"{snapshot_root}/upto={int(upto)}")
+    spark.range(1).select(F.lit(int(upto)).alias("upto")).write.mode("append").parquet(_finished(snapshot_root))
     return int(upto)
 
 

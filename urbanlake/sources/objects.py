@@ -32,10 +32,10 @@ NOT_FOUND = "object not found"
 
 
 def describe_error(e: BaseException) -> str:
-    """Short, stable text for a failed object access."""
+    """Text for a failed object access."""
     if isinstance(e, (FileNotFoundError, IsADirectoryError, NotADirectoryError)):
         return NOT_FOUND
-    return f"{type(e).__name__}: {e}"[:500]
+    return f"{type(e).__name__}: {e}"
 
 
 def safe_key(key: str | None) -> bool:

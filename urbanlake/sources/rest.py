@@ -59,7 +59,7 @@ def _fetch_batches(batches, url: str, token: str, timeout: float, fetch: Callabl
                 if status != 200:
                     err = f"status {status}"
             except Exception as e:  # a failed request is a reported row
-                err = f"{type(e).__name__}: {e}"[:300]
+                err = f"{type(e).__name__}: {e}"
             statuses.append(status)
             bodies.append(body)
             errors.append(err)
