@@ -104,6 +104,30 @@ def test_relay_collisions_and_errors(spark, tmp_path):
     assert sorted(p.name for p in (out / "processed").iterdir()) == ["x.csv", "y.csv"]
 
 
+def test_relay_survives_objects_that_cannot_be_read(spark, tmp_path):
+    root = tmp_path / "store"
+    for key in ("a/x.csv", "b/x.csv"):
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+    (root / "a/x.csv").write_bytes(b"good")
+    (root / "b/x.csv").symlink_to("/proc/self/mem")  # exists, but its first byte cannot be read
+    events = spark.createDataFrame([(1, _event("a/x.csv")), (2, _event("b/x.csv"))], "seq bigint, event string")
+    rows = relay.relay_files(events, str(root), str(tmp_path / "out"), str(tmp_path / "w")).collect()
+    assert {(r.seq, r.status, r.final) for r in rows} == {(1, "done", True), (2, "error", False)}
+    assert (tmp_path / "out/processed/x.csv").read_bytes() == b"good"
+
+
+def test_relay_falls_back_when_a_copy_fails(spark, tmp_path):
+    root = tmp_path / "store"
+    (root / "a").mkdir(parents=True)
+    (root / "a/x.csv").write_bytes(b"good")
+    # Both objects could be opened, but the later one is gone when it is copied.
+    seen = [(1, "a/x.csv", "processed/x.csv", "done"), (2, "b/x.csv", "processed/x.csv", "done")]
+    rows = spark.createDataFrame(seen, "seq bigint, src_key string, dest_key string, status string")
+    copied = relay.copy_winners(rows, str(root), str(tmp_path / "out"), str(tmp_path / "copies"))
+    assert {(r.seq, r.dest_key, r.status) for r in copied.collect()} == {(1, "processed/x.csv", "done"), (2, None, "error")}
+    assert (tmp_path / "out/processed/x.csv").read_bytes() == b"good"
+
+
 def test_read_objects_whole_and_missing(spark, tmp_path):
     root = _store(tmp_path)
     refs = spark.createDataFrame([("p/grad/02-03-2022/junk.csv",), ("nope.csv",), ("../etc/passwd",)], "key string")

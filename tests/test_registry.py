@@ -134,3 +134,24 @@ def test_lag_quantiles_within_rank_tolerance(spark, data_dir):
             below = sum(1 for x in values if x < v - 1e-6)
             upto = sum(1 for x in values if x <= v + 1e-6)
             assert below - 0.01 * len(values) <= p * len(values) <= upto + 0.01 * len(values)
+
+
+def test_odd_records_leave_the_others_alone(spark):
+    # Bodies made up for the test: a repeated field, records that are no objects, and text after the object.
+    s3 = '"s3": {"bucket": {"name": "old", "name": "city-landing"}, "object": {"key": "bronze/weather/a.csv"}}'
+    bodies = [
+        f'{{"Records": [{{"eventName": "x", "eventName": "y", {s3}}}]}}',
+        f'{{"Records": [7, null, {{"s3": "none"}}, {{{s3}}}]}}',
+        '{"Records": "[{}]"}',
+        '{"Records": {"s3": 1}}',
+        '{"Records": []}] tail',
+        '{"Records": []}}',
+    ]
+    messages = spark.createDataFrame([(i, f"m{i}", dt.datetime(2022, 4, 1), b) for i, b in enumerate(bodies)], SCHEMA)
+    recs = registry.notification_records(messages)
+    regs = sorted((r.seq, r.pos, r.filename) for r in registry.registrations(recs).collect())
+    assert regs == [(0, 0, "bronze/weather/a.csv"), (1, 3, "bronze/weather/a.csv")]
+    assert {(r.bucket, r.event_name) for r in recs.where("seq = 0").collect()} == {("city-landing", "y")}
+    dead = sorted((r.seq, r.pos or 0, r.error) for r in registry.dead_letters(recs).collect())
+    missing = "missing bucket or key"
+    assert dead == [(1, 0, missing), (1, 1, missing), (1, 2, missing), (4, 0, "invalid body"), (5, 0, "invalid body")]

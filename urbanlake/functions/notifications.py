@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanlake.functions.json_text import is_json_object, parse_object, variant_type
+from urbanlake.functions.json_text import is_json_object, parse_object
 
 # Event times are ISO-8601 UTC instants with milliseconds, e.g. 2022-03-09T18:43:16.476Z.
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
+RECORD_SCHEMA = (
+    "eventName string, eventTime string, "
+    "s3 struct<bucket: struct<name: string>, object: struct<key: string, size: string>>"
+)
+
+
+def is_message(body: Column) -> Column:
+    """True when a body is exactly one JSON object."""
+    return is_json_object(body, parse_object(body, "Records string"))
+
+
+def message_records(body: Column) -> Column:
+    """The ``Records`` of a body as an array of RECORD_SCHEMA; null if missing or no array.
+
+    Records are read one by one, so an odd one leaves the others as they are.  A field repeated
+    inside a record keeps its last value.
+    """
+    texts = F.from_json(body, "Records array<string>")["Records"]
+    return F.transform(texts, lambda record: F.from_json(record, RECORD_SCHEMA))
 
 
 def event_time(text: Column) -> Column:
@@ -24,27 +43,20 @@ def parse_records(messages: DataFrame, body: str = "body") -> DataFrame:
     of a ``Records`` array with ``pos`` (0-based), ``bucket``, ``key``, ``event_name``,
     ``event_time`` and ``size``.  A missing, null or non-array ``Records`` gives no record
     rows.  Bad messages keep a single row with ``pos`` null so that they can be set aside;
-    good messages without records disappear here.  One scan and one JSON parse per
-    message: bad messages explode a one-element placeholder array instead of taking a
-    separate branch.
+    good messages without records disappear here.  One scan serves both: bad messages
+    explode a one-element placeholder array instead of taking a separate branch.
     """
-    j = parse_object(F.col(body), "Records variant")
-    df = messages.withColumn("_j", j).withColumn("good", is_json_object(F.col(body), F.col("_j")))
-    recs = F.col("_j.Records")
-    arr = F.when(~F.col("good"), F.array(F.lit(None).cast("variant"))).when(
-        variant_type(recs).startswith("ARRAY"), F.try_variant_get(recs, "$", "array<variant>")
-    )
-    keep = [c for c in df.columns if c != "_j"]
-    exploded = df.select(*keep, F.posexplode(arr).alias("_pos", "_r"))
-    r = F.col("_r")
-    return exploded.select(
-        *keep,
+    df = messages.withColumn("good", is_message(F.col(body)))
+    placeholder = F.array(F.lit(None).cast(f"struct<{RECORD_SCHEMA}>"))
+    arr = F.when(F.col("good"), message_records(F.col(body))).otherwise(placeholder)
+    return df.select("*", F.posexplode(arr).alias("_pos", "_r")).select(
+        *df.columns,
         F.when(F.col("good"), F.col("_pos")).cast("int").alias("pos"),
-        F.try_variant_get(r, "$.s3.bucket.name", "string").alias("bucket"),
-        F.try_variant_get(r, "$.s3.object.key", "string").alias("key"),
-        F.try_variant_get(r, "$.eventName", "string").alias("event_name"),
-        event_time(F.try_variant_get(r, "$.eventTime", "string")).alias("event_time"),
-        F.try_variant_get(r, "$.s3.object.size", "bigint").alias("size"),
+        F.col("_r.s3.bucket.name").alias("bucket"),
+        F.col("_r.s3.object.key").alias("key"),
+        F.col("_r.eventName").alias("event_name"),
+        event_time(F.col("_r.eventTime")).alias("event_time"),
+        F.col("_r.s3.object.size").try_cast("bigint").alias("size"),
     )
 
 

@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from urbanlake.functions.json_text import is_json_object, parse_object, variant_type
-from urbanlake.functions.notifications import has_bucket_and_key, parse_records, starts_with_any
+from urbanlake.functions.notifications import (
+    has_bucket_and_key,
+    is_message,
+    message_records,
+    parse_records,
+    starts_with_any,
+)
 from urbanlake.functions.time import utc_date
 from urbanlake.session import new_workspace, reliable_checkpoint
 from urbanlake.sinks.keyed import latest_by_key, write_batch
@@ -209,25 +214,22 @@ def notification_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     raw = read_table(spark, tables_dir, "notification_messages")
     messages = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    j = parse_object(F.col("body"), "Records variant")
-    good = is_json_object(F.col("body"), j)
-    recs = j["Records"]
-    arr = F.when(good & variant_type(recs).startswith("ARRAY"), F.try_variant_get(recs, "$", "array<variant>"))
+    parsed = messages.select("received_at", "copies", is_message(F.col("body")).alias("good"), "body").select(
+        "received_at", "copies", "good", F.when(F.col("good"), message_records(F.col("body"))).alias("records")
+    )
+    good, arr = F.col("good"), F.col("records")
 
     def complete(r):
-        bucket = F.try_variant_get(r, "$.s3.bucket.name", "string")
-        key = F.try_variant_get(r, "$.s3.object.key", "string")
-        return F.coalesce((bucket != "") & (key != ""), F.lit(False))
+        return F.coalesce((r["s3"]["bucket"]["name"] != "") & (r["s3"]["object"]["key"] != ""), F.lit(False))
 
     def accepted(r):
-        key = F.try_variant_get(r, "$.s3.object.key", "string")
-        return complete(r) & F.coalesce(starts_with_any(key, ALLOWED_PREFIXES), F.lit(False))
+        return complete(r) & starts_with_any(r["s3"]["object"]["key"], ALLOWED_PREFIXES)
 
     def count(c):
         # size(null) is -1 when ANSI mode is off, so test for null explicitly.
         return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
-    per_message = messages.select(
+    per_message = parsed.select(
         utc_date("received_at").alias("day"),
         "copies",
         count(arr).alias("records"),

@@ -116,6 +116,8 @@ def _read_one(filesystem: pafs.FileSystem, base: str, key: str | None, with_cont
         info = filesystem.get_file_info(path)
         if info.type != pafs.FileType.File:
             raise FileNotFoundError(NOT_FOUND)
+        with filesystem.open_input_stream(path, compression=None) as f:
+            f.read(1)
         return True, None, info.size, None
     except Exception as e:  # a missing or unreadable object is a row, not a failure
         return False, None, None, describe_error(e)
@@ -129,8 +131,9 @@ def _read(batches, root: str, key_col: str, with_content: bool):
         keys = batch.column(key_col).to_pylist()
         start, used = 0, 0
         results = []
+        probed = {} if with_content else {k: _read_one(filesystem, base, k, False) for k in set(keys)}
         for i, key in enumerate(keys):
-            results.append(_read_one(filesystem, base, key, with_content))
+            results.append(probed.get(key) or _read_one(filesystem, base, key, with_content))
             used += (results[-1][2] or 0) if with_content else 0
             if used >= READ_BATCH_BYTES or i == len(keys) - 1:
                 found, content, size, error = (list(c) for c in zip(*results))
@@ -147,17 +150,25 @@ def _with_fields(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _spread(refs: DataFrame) -> DataFrame:
+    # A fixed number of partitions: short keys would otherwise be merged into very few tasks.
+    return refs.repartition(refs.sparkSession.sparkContext.defaultParallelism * 4)
+
+
 def read_objects(refs: DataFrame, root: str, key_col: str = "key") -> DataFrame:
     """Add ``found``, ``content`` (whole bytes), ``size`` and ``error`` for each ref's key.
 
     Missing, unreadable and unsafe keys (escaping the root, ending in ``/``) give
-    ``found`` false and null content.
+    ``found`` false and null content.  The refs are spread evenly over the session's parallelism.
     """
     schema = f"{_with_fields(refs)}, {READ_SCHEMA_FIELDS}"
-    return refs.mapInArrow(lambda it: _read(it, root, key_col, True), schema)
+    return _spread(refs).mapInArrow(lambda it: _read(it, root, key_col, True), schema)
 
 
 def probe_objects(refs: DataFrame, root: str, key_col: str = "key") -> DataFrame:
-    """Like :func:`read_objects` without fetching bodies: ``found`` and ``size`` from a stat."""
+    """Like :func:`read_objects` without fetching bodies: ``found`` tells whether the object opens.
+
+    Repeated keys of a batch are tried once.
+    """
     schema = f"{_with_fields(refs)}, {READ_SCHEMA_FIELDS}"
-    return refs.mapInArrow(lambda it: _read(it, root, key_col, False), schema)
+    return _spread(refs).mapInArrow(lambda it: _read(it, root, key_col, False), schema)

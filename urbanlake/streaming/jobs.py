@@ -19,7 +19,6 @@ from urbanlake.plans import orders as order_plan
 from urbanlake.plans import registry as registry_plan
 from urbanlake.plans import relay as relay_plan
 from urbanlake.sinks.keyed import compact, latest_by_key, read_current, read_log, unseen, write_batch
-from urbanlake.sinks.objects import copy_objects, run_once
 from urbanlake.sources.csv_tree import CSV_OPTIONS, SENSOR_SCHEMA
 
 MESSAGE_SCHEMA = "seq bigint, message_id string, received_at timestamp, body string"
@@ -157,41 +156,20 @@ def stream_file_relay(spark: SparkSession, landing: str, src_root: str, dst_root
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Relay announced objects as relay events arrive.
 
-    Per batch the status rows are written first; then, per destination, the batch's
-    highest done ``seq`` is copied only when it beats every earlier batch's, so the
-    folder ends with the bytes of the overall winner whatever the batch boundaries.
+    Per destination, a batch's highest done ``seq`` is copied only when it beats every
+    earlier batch's, so the folder ends with the bytes of the overall winner whatever the
+    batch boundaries.  The status rows are written last, so a batch that is replayed copies
+    again what it may not have finished.
     """
     events = read_message_stream(spark, landing, RELAY_EVENT_SCHEMA, max_files_per_trigger)
 
     def run(df: DataFrame, batch_id: int) -> None:
         fresh = unseen(df.distinct(), [rows_path], "seq", batch_id)
-        rows = relay_plan.relay_rows(fresh, src_root)
-        write_batch(rows, rows_path, batch_id)
-        mine = spark.read.parquet(rows_path).where(F.col("batch_id") == batch_id)
-        best = (
-            mine.where(F.col("status") == relay_plan.DONE)
-            .groupBy("dest_key")
-            .agg(F.max(F.struct("seq", "src_key")).alias("m"))
-            .select("dest_key", F.col("m.seq").alias("seq"), F.col("m.src_key").alias("key"))
-        )
-        earlier = read_log(spark, rows_path, batch_id)
-        if earlier is not None:
-            prior = (
-                earlier.where(F.col("status") == relay_plan.DONE)
-                .groupBy("dest_key")
-                .agg(F.max("seq").alias("prior"))
-            )
-            best = best.join(prior, "dest_key", "left").where(
-                F.col("prior").isNull() | (F.col("seq") > F.col("prior"))
-            )
-        copies = run_once(
-            copy_objects(best.select("key", "dest_key"), src_root, dst_root, content_type=relay_plan.CONTENT_TYPE),
-            f"{rows_path}_copies/batch_id={batch_id}",
-            replace_own=True,
+        rows = relay_plan.copy_winners(
+            relay_plan.relay_rows(fresh, src_root), src_root, dst_root, f"{rows_path}_copies/batch_id={batch_id}",
+            earlier=read_log(spark, rows_path, batch_id), replace_own=True,
         )
-        failed = copies.where(~F.col("ok")).count()
-        if failed:
-            raise OSError(f"{failed} relay copies failed in batch {batch_id}")
+        write_batch(rows, rows_path, batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     return _trigger(writer, available_now, interval).start()
