@@ -42,13 +42,19 @@ CANDIDATE = SecretRule("entropy", r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", 3.6),
+    (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9+/_=-]+$", 3.6),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.8),
 )
-#: Harmless strings that look random: UUIDs, names of example keys, and paths with several parts.
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+#: A part of a path or title: words (also in camel case) or capitals with a number, or a number with a letter or so.
+NAME = (
+    r"[0-9]{0,8}+(?:[A-Z][a-z]++|[a-z]{2,}+)++[0-9]{0,4}+|[A-Z]{2,}+[0-9]{0,4}+"
+    r"|[0-9]{0,8}+[A-Za-z]?[0-9]{0,8}+|[0-9]{0,4}[a-z]{1,3}"
+)
+#: Harmless strings that look random: names of example keys, and paths or titles of which every part is a UUID or a name.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|xxxx",
-    r"/[A-Za-z0-9_-]+/",
+    rf"^(?:(?:{UUID}|{NAME})(?:[/_+=-]++|$))++$",
 )
 
 
