@@ -30,8 +30,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens in fixed windows, in the order of the mix."""
-    return packing.packed_pieces(docs)
+    """The documents' token ids in fixed windows, in the order of the mix."""
+    return packing.pack_documents(docs, packing.tokenizer_file())
 
 
 STAGES = [

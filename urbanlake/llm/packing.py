@@ -127,14 +127,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
     )
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of every document in sequences of 4096 tokens, with a checksum of its ids."""
-    return packed_pieces(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer for training texts, from the folder TOKENIZER_DIR unless another is given."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``pack_documents`` with the ids as a checksum, for training jobs that tokenize as they read."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, path).select(
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document in sequences of 4096 tokens, with a checksum in place of its ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    return pack_documents(docs, tokenizer_file(tokenizer_dir)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
