@@ -6,6 +6,9 @@ released block with the earliest deadline keeps every source within one block of
 every slot. Weights are whole shares of a fixed sum, so a schedule repeats after as many slots
 and one period of it places any number of blocks. When a source has no blocks left, a new
 schedule with the others' shares begins; no document is dropped or repeated.
+
+Small sources, of any number, need no schedule: each of their documents is due when the source's own
+weight has earned its size, and goes between the blocks that the large sources have by then.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -86,22 +89,32 @@ def positions(phases: list[Phase], stream: int, block: np.ndarray) -> np.ndarray
     return out
 
 
+def earned(phases: list[Phase], slots: int, block_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots at which phases begin or end, and the size that one part of weight has earned by each."""
+    bounds = np.array([*(p.start for p in phases), slots], float)
+    periods = np.array([p.period for p in phases], float)
+    return bounds, np.concatenate([[0.0], (np.diff(bounds) * block_size / periods).cumsum()])
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,
     weights: dict[str, float] | None = None,
     exponent: float = 0.5,
     block_size: int = 250_000,
-    resolution: int = 1000,
+    resolution: int = 10_000,
 ) -> DataFrame:
     """Add to ``docs`` (with a column source) the columns block, position and place.
 
-    Sorting by position, then place, gives the mix: position is the slot of the row's block, and
-    place orders the rows of a block. ``size`` is what weights measure, such as characters or tokens.
-    ``weights`` gives the sources' target weights; by default a source's weight is its size to the
-    power ``exponent``, which raises small sources. Weights are rounded down to whole parts of
-    ``resolution``. Sources below one part or without a weight flow together as one stream, so the plan
-    has at most ``resolution`` streams and its size does not depend on the data.
+    Sorting by position, then place, gives the mix: position is the slot of the row's block, or a point
+    between two slots for a row of a small source, and place orders the rows of a source. ``size`` is what
+    weights measure, such as characters or tokens. ``weights`` gives the sources' target weights; by default
+    a source's weight is its size to the power ``exponent``, which raises small sources. Sources without a
+    weight share a thousandth of the whole by their sizes.
+
+    Sources with at least a hundredth of the weight and a full block are scheduled by block, their weights
+    rounded to whole parts of ``resolution``. So the plan has at most 100 sources and its size does not depend
+    on the data. All others are placed row by row, by their exact weights.
 
     A row belongs to the block in which it begins. A null source is a source of its own, a null size
     counts as 0, and every row, repeated or not, is placed once. An empty table stays empty. Columns of
@@ -122,40 +135,48 @@ def mix_sources(
     if weights is None:
         weighed = totals.withColumn("weight", F.pow(F.col("total") + 1, F.lit(exponent)))
     else:
-        given = spark.createDataFrame([(f"={k}", float(v)) for k, v in weights.items()], "mix_source string, weight double")
-        weighed = totals.join(given, "mix_source")
+        given = spark.createDataFrame(
+            [(f"={k}", float(v)) for k, v in weights.items() if v > 0], "mix_source string, weight double"
+        )
+        weighed = reliable_checkpoint(totals.join(given, "mix_source", "left"))
+        known, rest = weighed.agg(F.sum("weight"), F.sum(F.when(F.col("weight").isNull(), F.col("total") + 1))).first()
+        by_size = (F.col("total") + 1) * ((known or 1.0) / 1000 / (rest or 1))
+        weighed = weighed.withColumn("weight", F.coalesce("weight", by_size))
     weighed = reliable_checkpoint(weighed)
     whole = weighed.agg(F.sum("weight")).first()[0] or 1.0
-    share = F.floor(F.col("weight") / whole * resolution).cast("int")
-    named = weighed.select("mix_source", share.alias("share")).where("share > 0").orderBy("mix_source").collect()
-    shares = [max(1, resolution - sum(r.share for r in named)), *(r.share for r in named)]
-    streams = spark.createDataFrame([(r.mix_source, i) for i, r in enumerate(named, 1)], "mix_source string, stream int")
-
-    # The sources of the common stream, number 0, follow each other.
-    earlier = Window.partitionBy("stream").orderBy("mix_source").rowsBetween(Window.unboundedPreceding, -1)
-    sources = reliable_checkpoint(
-        totals.join(F.broadcast(streams), "mix_source", "left")
-        .fillna(0, ["stream"])
-        .withColumn("source_start", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    sources = weighed.select(
+        "mix_source",
+        (F.col("weight") / whole * resolution).alias("parts"),
+        F.greatest(F.ceil(F.col("total") / block_size), F.lit(1)).alias("blocks"),
+        (F.col("total") >= block_size).alias("full"),
     )
-    sizes = {r.stream: r.n for r in sources.groupBy("stream").agg(F.sum("total").alias("n")).collect()}
-    blocks = [max(1, -(-sizes[i] // block_size)) if i in sizes else 0 for i in range(len(shares))]
-    phases = plan(shares, blocks)
-
-    @F.pandas_udf("long")
-    def position(stream: pd.Series, block: pd.Series) -> pd.Series:
-        out = pd.Series(0, index=stream.index, dtype="int64")
-        for i, rows_of in block.groupby(stream):
+    large = sources.where(F.col("full") & (F.col("parts") >= resolution / 100)).orderBy("mix_source").collect()
+    streams = spark.createDataFrame([(r.mix_source, i) for i, r in enumerate(large)], "mix_source string, stream int")
+    phases = plan([round(r.parts) for r in large], [r.blocks for r in large])
+    bounds, times = earned(phases, sum(r.blocks for r in large), block_size)
+
+    @F.pandas_udf("double")
+    def position(stream: pd.Series, block: pd.Series, due: pd.Series) -> pd.Series:
+        after = np.maximum(due - times[-1], 0) * resolution / block_size
+        out = pd.Series(np.interp(due, times, bounds) + after, index=stream.index)
+        for i, rows_of in block[stream >= 0].groupby(stream):
             out[rows_of.index] = positions(phases, i, rows_of.to_numpy())
         return out
 
-    last_block = F.element_at(F.array(*map(F.lit, blocks)), F.col("stream") + 1) - 1
-    starts = part_starts(rows, "size", "mix_source").join(sources.drop("total"), "mix_source")
+    starts = (
+        part_starts(rows, "size", "mix_source")
+        .join(sources, "mix_source")
+        .join(F.broadcast(streams), "mix_source", "left")
+        .fillna(-1, ["stream"])
+    )
+    # Sources of the same weight are due at different points of their documents, not all at once.
+    phase = F.pmod(F.xxhash64("mix_source"), F.lit(1 << 20)) / (1 << 20)
     return (
         rows.join(starts, [*PART, "mix_source"])
-        .withColumn("place", F.col("source_start") + F.col("part_start") + F.col("before"))
-        .withColumn("block", F.least(F.floor(F.col("place") / block_size), last_block))
-        .select("doc.*", "block", position("stream", "block").alias("position"), "place")
+        .withColumn("place", F.col("part_start") + F.col("before"))
+        .withColumn("block", F.least(F.floor(F.col("place") / block_size), F.col("blocks") - 1))
+        .withColumn("due", (F.col("place") + phase * F.col("size")) / F.col("parts"))
+        .select("doc.*", "block", position("stream", "block", "due").alias("position"), "place")
     )
 
 
