@@ -58,3 +58,21 @@ def test_quotes_link_messages_and_leave_the_text(spark):
     assert by[1, 2].quoted == [0, 1] and by[1, 2].text == "Found it."
     assert by[1, 0].thread == by[1, 2].thread != by[1, 3].thread
     assert by[2, 0].reply_to is None and by[2, 0].text == "No source here."
+
+
+def test_wrapped_partial_and_repeated_quotes_find_the_message_answered(spark):
+    # A made-up exchange.
+    long = "The train to the coast leaves at nine from the old station, and the last one back is at ten in the evening."
+    rows = [
+        (1, 0, long + "\n\nBring a coat."),
+        (1, 1, "Thanks"),
+        (1, 2, "> The train to the coast leaves at nine from\n> the old station, and the last one back is at\n> ten in the evening.\n>\n> Bring a coat.\nFine."),
+        (1, 3, "Thanks"),
+        (1, 4, "> Thanks\nYou are welcome."),
+        (1, 5, "> leaves at nine from the old\n> station, and the last one back\nIs that sure?"),
+        (1, 2500, "> You are\n> welcome.\nLate answer."),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string").selectExpr("*", "'user' as role")
+    got = {r.turn: r for r in quotes.link_quotes(messages).collect()}
+    assert {t: r.reply_to for t, r in got.items()} == {0: None, 1: None, 2: 0, 3: None, 4: 3, 5: 0, 2500: 4}
+    assert got[2].text == "Fine." and got[5].quoted == [0]

@@ -1,39 +1,94 @@
 """Link messages to those that they quote, and build conversations without the quotes.
 
-Quoted lines begin with one ``>`` for each level. A line's words, without case, marks and spacing,
-are hashed; the earliest message of the conversation that has the same line of its own is its source.
+Quoted lines begin with one ``>`` for each level. Mail readers wrap quotes anew, so adjacent lines of a
+level are joined to a passage, and its words, without case, marks and spacing, are hashed. The latest
+earlier message of the conversation with the same passage of its own is the source. A passage that is
+only a part of a message, or made of several, is matched by its paragraphs, lines and runs of words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlake.llm.common import saved
 from urbanlake.llm.components import connected_components
 
-SALTS = 16
+#: So many turns of a conversation are searched in one task for the same words.
+SPAN = 1000
+RUN = 5
 MARKS = r"^(?:\s*>)+"
 
 
 def quote_lines(text: Column) -> Column:
-    """The lines of a text in order: level (0: the author's own), line (without marks) and hash.
-
-    The hash is null for a line without letters or digits.
-    """
+    """The lines of a text in order: level (0: the author's own) and line (without marks)."""
 
     def parse(line):
         marks = F.regexp_extract(line, MARKS, 0)
-        plain = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
         return F.struct(
             (F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))).alias("level"),
             F.regexp_replace(line, MARKS + r"\s?", "").alias("line"),
-            F.when(plain != "", F.xxhash64(plain)).alias("hash"),
         )
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
 
 
+def passages(lines: Column) -> Column:
+    """The runs of adjacent lines of one level: level and text."""
+    begins = lambda x, i: (i == 0) | (F.get(lines, i - 1)["level"] != x["level"])
+    cut = F.lit("\x01")
+    marked = F.transform(
+        lines, lambda x, i: F.concat(F.when(begins(x, i), cut).otherwise("\n"), F.replace(x["line"], cut, F.lit(" ")))
+    )
+    levels = F.transform(F.filter(lines, begins), lambda x: x["level"])
+    texts = F.split(F.substring(F.array_join(marked, ""), 2, 2**31 - 1), "\x01")
+    return F.arrays_zip(levels.alias("level"), texts.alias("text"))
+
+
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _hash(text: Column) -> Column:
+    """A hash of the words; null without letters or digits."""
+    plain = _plain(text)
+    return F.when(plain != "", F.xxhash64(plain))
+
+
+def _part_hashes(passage: DataFrame) -> DataFrame:
+    """A row with a hash for each different paragraph, line and run of RUN words of the column text."""
+    rows = passage.withColumn("words", F.split(_plain(F.col("text")), " "))
+    runs = F.when(
+        F.size("words") >= RUN,
+        F.transform(F.sequence(F.lit(1), F.size("words") - RUN + 1), lambda i: F.xxhash64(F.array_join(F.slice("words", i, RUN), " "))),
+    ).otherwise(F.array().cast("array<bigint>"))
+    whole = F.concat(F.split("text", r"\n\s*\n"), F.split("text", "\n"))
+    hashes = F.array_distinct(F.concat(F.transform(whole, _hash), runs))
+    return rows.withColumn("hash", F.explode(hashes)).drop("text", "words").where("hash is not null")
+
+
+def _with_source(quotes: DataFrame, own: DataFrame) -> DataFrame:
+    """The rows of ``quotes`` whose hash an earlier turn of the conversation has in ``own``, the latest as source."""
+    key = ["conv_id", "hash"]
+    rows = (
+        quotes.select(*key, "turn", F.struct("message", "passage", "level").alias("quote"))
+        .unionByName(own.select(*key, "turn", F.col("turn").alias("own")), allowMissingColumns=True)
+        .withColumn("span", F.floor(F.col("turn") / SPAN))
+    )
+    near = Window.partitionBy(*key, "span").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    rows = saved(rows.withColumn("near", F.max("own").over(near)), "quote-matches")
+    before = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    far = (
+        rows.groupBy(*key, "span").agg(F.max("own").alias("last"))
+        .select(*key, "span", F.max("last").over(before).alias("far")).where("far is not null")
+    )
+    return (
+        rows.where("quote is not null").join(far, [*key, "span"], "left")
+        .select("conv_id", "turn", "quote.*", F.coalesce("near", "far").alias("source"))
+        .where("source is not null")
+    )
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """From ``messages`` (conv_id, turn, role, text) conversations in the order of their replies.
 
@@ -44,24 +99,33 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     the text as well. Null and empty texts stay empty; repeated rows are kept and share their links; a null
     conv_id or turn links nothing. Other columns are left out.
     """
-    parsed = saved(
-        messages.select(
-            "conv_id", "turn", "role", F.xxhash64("conv_id", "turn").alias("message"), quote_lines(F.col("text")).alias("lines")
-        ),
-        "messages",
+    parsed = messages.select(
+        "conv_id", "turn", "role", F.xxhash64("conv_id", "turn").alias("message"), quote_lines(F.col("text")).alias("lines")
+    )
+    parsed = saved(parsed, "messages")
+    placed = parsed.where("conv_id is not null and turn is not null").select(
+        "conv_id", "turn", "message", F.posexplode(passages(F.col("lines"))).alias("passage", "x")
+    ).select("conv_id", "turn", "message", "passage", "x.*")
+    hashed = saved(placed.withColumn("hash", _hash(F.col("text"))).drop("text").where("hash is not null"), "passages")
+    quotes, own = hashed.where("level > 0"), hashed.where("level = 0")
+    exact = saved(_with_source(quotes, own), "whole-quotes")
+
+    # What is no whole passage of a message is searched in the parts of those in the same conversation.
+    rest = saved(quotes.join(exact, ["message", "passage"], "left_anti").select("conv_id", "message", "passage"), "other-quotes")
+    parts = _with_source(
+        _part_hashes(placed.where("level > 0").join(rest.drop("conv_id"), ["message", "passage"], "left_semi")),
+        _part_hashes(placed.where("level = 0").join(rest, "conv_id", "left_semi")),
+    )
+    passage = ["conv_id", "turn", "message", "passage", "level"]
+    mixed = parts.groupBy(*passage, "source").count().groupBy(*passage).agg(
+        F.max_by("source", F.struct("count", "source")).alias("source"), F.collect_set("source").alias("sources")
     )
-    lines = parsed.select("conv_id", "turn", "message", F.explode("lines").alias("x")).select("conv_id", "turn", "message", "x.level", "x.hash")
-    # A line can be quoted by a large part of a conversation: its source is repeated for each salt.
-    sources = lines.where("level = 0 and hash is not null").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    sources = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    quotes = lines.where("level > 0 and hash is not null").withColumn("salt", F.pmod("message", F.lit(SALTS)).cast("int"))
     links = (
-        quotes.join(sources, ["conv_id", "hash", "salt"])
-        .where("source < turn")
+        exact.withColumn("sources", F.array("source")).unionByName(mixed)
         .groupBy("conv_id", "turn", "message")
         .agg(
             F.max_by("source", F.struct(-F.col("level"), "source")).alias("reply_to"),
-            F.array_sort(F.collect_set("source")).alias("quoted"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("quoted"),
         )
     )
     links = saved(links, "quote-links")
