@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanlake.functions.json_text import is_json_object, parse_object, variant_type
@@ -12,6 +12,26 @@ from urbanlake.operators.feeds import city_key
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def _parsed(responses: DataFrame, body: str) -> DataFrame:
+    """Add ``ok`` (status 200 and the body is one JSON object), ``for_date`` and ``_entries`` of ``info``."""
+    j = F.col("_j")
+    info = j["info"]
+    entries = F.when(variant_type(info).startswith("ARRAY"), F.try_variant_get(info, "$", "array<variant>"))
+    ok = (F.col("status_code") == 200) & is_json_object(F.col(body), j)
+    return (
+        responses.withColumn("_j", parse_object(F.col(body), "for_date variant, info variant"))
+        .withColumn("ok", F.coalesce(ok, F.lit(False)))
+        .withColumn("for_date", F.when(F.col("ok"), F.try_variant_get(j["for_date"], "$", "string")))
+        .withColumn("_entries", F.when(F.col("ok"), entries))
+        .drop("_j")
+    )
+
+
+def _entry_fields() -> list[Column]:
+    count = whole_from_variant(F.try_variant_get("_e", "$.estimated_no_people", "variant"))
+    return [F.try_variant_get("_e", "$.name", "string").alias("name"), count.alias("estimated_no_people")]
+
+
 def flatten_estimates(responses: DataFrame, body: str = "body") -> DataFrame:
     """One row per entry of ``info`` in each successful response.
 
@@ -20,25 +40,20 @@ def flatten_estimates(responses: DataFrame, body: str = "body") -> DataFrame:
     as written and ``estimated_no_people`` (a JSON integer or a signed digit string,
     else null).  Entries are kept when the name or count is missing.
     """
-    j = parse_object(F.col(body), "for_date variant, info variant")
-    df = responses.where(F.col("status_code") == 200).withColumn("_j", j)
-    df = df.where(is_json_object(F.col(body), F.col("_j")))
-    info = F.col("_j.info")
-    arr = F.when(variant_type(info).startswith("ARRAY"), F.try_variant_get(info, "$", "array<variant>"))
-    e = F.col("_e")
-    return df.select(
-        *[c for c in responses.columns],
-        F.try_variant_get(F.col("_j.for_date"), "$", "string").alias("for_date"),
-        F.posexplode(arr).alias("pos", "_e"),
-    ).select(
-        *responses.columns,
-        "pos",
-        "for_date",
-        F.try_variant_get(e, "$.name", "string").alias("name"),
-        whole_from_variant(F.try_variant_get(e, "$.estimated_no_people", "variant")).alias(
-            "estimated_no_people"
-        ),
-    )
+    parsed = _parsed(responses, body)
+    entries = parsed.select(*responses.columns, "for_date", F.posexplode("_entries").alias("pos", "_e"))
+    return entries.select(*responses.columns, "pos", "for_date", *_entry_fields())
+
+
+def flatten_answers(answers: DataFrame, body: str = "body") -> DataFrame:
+    """Like :func:`flatten_estimates`, but every answer appears.
+
+    ``ok`` tells whether it succeeded; one that failed or has no entries gives a single row without ``pos``, ``name``
+    and ``estimated_no_people``.
+    """
+    parsed = _parsed(answers, body)
+    entries = parsed.select(*answers.columns, "ok", "for_date", F.posexplode_outer("_entries").alias("pos", "_e"))
+    return entries.select(*answers.columns, "ok", "pos", "for_date", *_entry_fields())
 
 
 def keyed_estimates(entries: DataFrame) -> DataFrame:

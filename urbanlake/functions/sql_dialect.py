@@ -43,3 +43,12 @@ def micros_date_sql(micros: str) -> str:
 
 def utc_date_sql(ts: str) -> str:
     return micros_date_sql(f"epoch_us({ts})")
+
+
+def text_micros_sql(expr: str) -> str:
+    s = strip_space_sql(f"CAST({expr} AS VARCHAR)")
+    full = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    return (
+        f"CASE WHEN regexp_matches({s}, '{full}( .*)?$', 's') "
+        f"THEN epoch_us(try_strptime(regexp_extract({s}, '{full}'), '%Y-%m-%d %H:%M:%S')) END"
+    )

@@ -114,3 +114,19 @@ def hour_from_text(c: str | Column) -> Column:
     hour = F.when(h != "", h.cast("int"))
     micros = F.unix_date(d).cast("long") * F.lit(MICROS_PER_DAY) + hour.cast("long") * F.lit(MICROS_PER_HOUR)
     return F.when(hour.between(0, 23), F.timestamp_micros(micros))
+
+
+# A full text time: yyyy-MM-dd HH:mm:ss, then the end of the text or a space.
+_TEXT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?: |$)"
+
+
+def micros_from_text(c: str | Column) -> Column:
+    """Epoch microseconds of a text reading time written ``yyyy-MM-dd HH:mm:ss`` in UTC, or null.
+
+    The trimmed text may go on after a space. Other layouts and impossible dates or times give null.
+    """
+    s = strip_space(_col(c).cast("string"))
+    part = lambda i: F.regexp_extract(s, _TEXT_TIME, i)
+    day = F.unix_date(F.try_to_date(F.nullif(part(1), F.lit("")), "yyyy-MM-dd")).cast("long")
+    seconds = part(2).try_cast("long") * 3600 + part(3).try_cast("long") * 60 + part(4).try_cast("long")
+    return day * F.lit(MICROS_PER_DAY) + seconds * F.lit(1_000_000)

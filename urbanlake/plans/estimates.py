@@ -8,11 +8,14 @@ date never meet in one task whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlake.functions.estimates import flatten_estimates, keyed_estimates
+from urbanlake.functions.estimates import flatten_answers, flatten_estimates, keyed_estimates
 from urbanlake.sinks.objects import run_once
+from urbanlake.sources.rest import date_range, fetch_daily
 from urbanlake.sources.tables import read_table
 
 ENTRY_COLUMNS = ["response_id", "pos", "request_date", "for_date", "name", "estimated_no_people"]
@@ -140,6 +143,40 @@ FROM estimate_responses GROUP BY request_date HAVING count(*) FILTER (WHERE stat
 """
 
 
+BACKFILL_VISITOR_ESTIMATES_SQL = """
+WITH d AS (
+    SELECT CAST(unnest(generate_series(min(request_date), max(request_date), INTERVAL 1 DAY)) AS DATE) AS request_date
+    FROM estimate_responses
+),
+a AS (
+    SELECT * FROM estimate_responses
+    QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+""" + _ENTRIES_SQL.replace("WITH ok AS", "ok AS") + """
+SELECT d.request_date, e.pos, a.response_id IN (SELECT response_id FROM ok) IS TRUE AS ok, a.status_code,
+       CASE WHEN a.response_id IN (SELECT response_id FROM ok)
+            THEN json_extract_string(TRY_CAST(a.body AS JSON), '$.for_date') END AS for_date,
+       e.name, e.estimated_no_people
+FROM d LEFT JOIN a USING (request_date) LEFT JOIN entries e ON e.response_id = a.response_id
+"""
+
+
+def backfill_estimates(
+    spark: SparkSession, start: dt.date | str, end: dt.date | str, url: str, token: str, answers_path: str, **options
+) -> DataFrame:
+    """Request the estimates of every date from ``start`` to ``end`` once and flatten the answers per city.
+
+    The answers are written to ``answers_path`` before anything reads them, so no later action sends a request again;
+    an existing path is an error. Returns request_date, pos, ok, status_code, for_date, name and estimated_no_people.
+    A date that failed, or has no entries, keeps one row; its error is in the answers. ``options`` go to
+    :func:`urbanlake.sources.rest.fetch_daily`. The token appears in no row.
+    """
+    answers = run_once(fetch_daily(date_range(spark, start, end), url, token, **options), answers_path)
+    return flatten_answers(answers).select(
+        "request_date", "pos", "ok", "status_code", "for_date", "name", "estimated_no_people"
+    )
+
+
 def load_estimates(fetched: DataFrame, results_path: str) -> tuple[DataFrame, DataFrame]:
     """Write a backfill's fetch results once, then flatten the successful responses.
 

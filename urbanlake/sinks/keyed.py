@@ -66,6 +66,12 @@ def read_log(spark, path: str, before_batch: int | None = None) -> DataFrame | N
     return log
 
 
+def last_batch(log: DataFrame | None) -> int:
+    """The number of the last batch of a log; -1 if it has none."""
+    last = None if log is None else log.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
+
+
 def unseen(batch: DataFrame, logs: list[str], key: str, batch_id: int) -> DataFrame:
     """Rows of ``batch`` whose ``key`` no earlier batch of the given logs has written.
 
