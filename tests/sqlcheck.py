@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = ["weather_readings", "pollution_readings", "sensor_readings", "store_objects",
           "notification_messages", "order_requests", "relay_events", "estimate_responses",
-          "file_registry"]
+          "file_registry", "object_versions"]
 
 
 def connect(tables_dir):

@@ -1,8 +1,11 @@
 import datetime as dt
 import json
+import os
+import uuid
 
 from urbanlake.functions.estimates import flatten_estimates
-from urbanlake.plans.estimates import latest_estimates, load_estimates
+from urbanlake.plans.estimates import backfill_estimates, latest_estimates, load_estimates
+from urbanlake.session import new_workspace
 from urbanlake.sources.rest import date_range, fetch_daily, request_url
 
 SCHEMA = "response_id bigint, request_date date, fetched_at timestamp, status_code int, body string"
@@ -67,3 +70,25 @@ def test_injected_fetcher_errors_become_rows(spark):
 
     rows = fetch_daily(date_range(spark, "2022-04-01", "2022-04-02"), "https://x/{date}", "t", fetch=flaky).collect()
     assert sorted(((r.status_code or 0, r.error) for r in rows)) == [(0, "TimeoutError: slow"), (500, "status 500")]
+
+
+def test_backfill_requests_each_date_once(spark, tmp_path):
+    """The answers are made up; each request leaves a file behind."""
+    log = str(tmp_path)
+
+    def answer(url):
+        day = url.rsplit("=", 1)[1]
+        open(os.path.join(log, f"{day}_{uuid.uuid4().hex}"), "w").close()
+        if day.endswith("02"):
+            raise OSError("no connection")
+        bodies = {"01": (200, '{"for_date": "x", "info": [{"name": "A", "estimated_no_people": "7"}, {}]}'),
+                  "03": (200, '{"for_date": "y"}'), "04": (500, "{}"), "05": (200, "[1]")}
+        return bodies[day[-2:]]
+
+    path = f"{new_workspace(spark, 'backfill-test')}/answers"
+    got = backfill_estimates(spark, "2022-04-01", "2022-04-05", "http://made.up/daily", "made-up-token", path, fetch=answer)
+    rows = sorted((tuple(r)[1:] for r in got.collect()), key=str)
+    assert got.count() == 6 and sorted(f[:10] for f in os.listdir(log)) == [f"2022-04-0{i}" for i in range(1, 6)]
+    assert rows == sorted([(0, True, 200, "x", "A", 7), (1, True, 200, "x", None, None), (None, False, None, None, None, None),
+                           (None, True, 200, "y", None, None), (None, False, 500, None, None, None), (None, False, 200, None, None, None)], key=str)
+    assert "made-up-token" not in str(spark.read.parquet(path).collect())

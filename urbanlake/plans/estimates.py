@@ -84,7 +84,7 @@ def failed_estimate_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # DuckDB statements (views named like the tables).
 
-_ENTRIES_SQL = """
+ENTRIES_SQL = """
 WITH ok AS (
     SELECT * FROM estimate_responses
     WHERE status_code = 200 AND COALESCE(json_valid(body) AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false)
@@ -116,11 +116,11 @@ keyed AS (
 )
 """
 
-LOAD_VISITOR_ESTIMATES_SQL = _ENTRIES_SQL + """
+LOAD_VISITOR_ESTIMATES_SQL = ENTRIES_SQL + """
 SELECT response_id, pos, request_date, for_date, name, estimated_no_people FROM entries
 """
 
-LATEST_VISITOR_ESTIMATES_SQL = _ENTRIES_SQL + """
+LATEST_VISITOR_ESTIMATES_SQL = ENTRIES_SQL + """
 SELECT for_day AS for_date, city_key, estimated_no_people, response_id FROM (
     SELECT *, row_number() OVER (PARTITION BY for_day, city_key
                                  ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS r
@@ -128,7 +128,7 @@ SELECT for_day AS for_date, city_key, estimated_no_people, response_id FROM (
 ) WHERE r = 1
 """
 
-ESTIMATE_REVISIONS_SQL = _ENTRIES_SQL + """
+ESTIMATE_REVISIONS_SQL = ENTRIES_SQL + """
 SELECT for_day AS for_date, city_key, count(*) AS fetches,
        min(estimated_no_people) AS min_estimate, max(estimated_no_people) AS max_estimate,
        COALESCE(min(estimated_no_people) <> max(estimated_no_people), false) AS changed
@@ -143,24 +143,6 @@ FROM estimate_responses GROUP BY request_date HAVING count(*) FILTER (WHERE stat
 """
 
 
-BACKFILL_VISITOR_ESTIMATES_SQL = """
-WITH d AS (
-    SELECT CAST(unnest(generate_series(min(request_date), max(request_date), INTERVAL 1 DAY)) AS DATE) AS request_date
-    FROM estimate_responses
-),
-a AS (
-    SELECT * FROM estimate_responses
-    QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC, response_id DESC) = 1
-),
-""" + _ENTRIES_SQL.replace("WITH ok AS", "ok AS") + """
-SELECT d.request_date, e.pos, a.response_id IN (SELECT response_id FROM ok) IS TRUE AS ok, a.status_code,
-       CASE WHEN a.response_id IN (SELECT response_id FROM ok)
-            THEN json_extract_string(TRY_CAST(a.body AS JSON), '$.for_date') END AS for_date,
-       e.name, e.estimated_no_people
-FROM d LEFT JOIN a USING (request_date) LEFT JOIN entries e ON e.response_id = a.response_id
-"""
-
-
 def backfill_estimates(
     spark: SparkSession, start: dt.date | str, end: dt.date | str, url: str, token: str, answers_path: str, **options
 ) -> DataFrame:
