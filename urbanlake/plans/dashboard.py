@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from urbanlake.functions.estimates import flatten_estimates
 from urbanlake.functions.sql_dialect import micros_date_sql, nanos_micros_sql, text_date_sql
 from urbanlake.operators.feeds import city_key, measure, read_dated_feed
-from urbanlake.plans.estimates import _ENTRIES_SQL, latest_estimates
+from urbanlake.plans.estimates import ENTRIES_SQL, latest_estimates
 from urbanlake.sources.tables import read_table
 
 
@@ -82,7 +82,7 @@ latest AS (
     ) WHERE r = 1
 )"""
 
-ESTIMATES_VS_POLLUTION_SQL = _ENTRIES_SQL + f""", {_LATEST},
+ESTIMATES_VS_POLLUTION_SQL = ENTRIES_SQL + f""", {_LATEST},
 pm AS (
     SELECT {_KEY} AS city_key, {text_date_sql('time_date')} AS date, avg(pm10) AS avg_pm10, count(*) AS pm10_readings
     FROM pollution_readings WHERE pm10 IS NOT NULL AND pm10 <> -999 GROUP BY ALL
@@ -94,7 +94,7 @@ WHERE estimated_no_people IS NOT NULL AND date IS NOT NULL
 
 _SENSOR_DATE = micros_date_sql(nanos_micros_sql("time_nano"))
 
-CITY_DAILY_DASHBOARD_SQL = _ENTRIES_SQL + f""", {_LATEST},
+CITY_DAILY_DASHBOARD_SQL = ENTRIES_SQL + f""", {_LATEST},
 u AS (
     SELECT {_KEY} AS city_key, {text_date_sql('time_date')} AS date,
            CASE WHEN temperature_c <> -999 THEN temperature_c END AS t, NULL::DOUBLE AS p, 0 AS s, NULL::BIGINT AS e
