@@ -37,6 +37,7 @@ RULES = (
 )
 
 WINDOW = 20
+STRETCH = 400
 CANDIDATE = SecretRule("entropy", r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Least entropy of any window, in bits a character, by the characters that a candidate is made of.
 CLASSES = (
@@ -107,6 +108,18 @@ def window_entropy(word: Column) -> Column:
     return F.lit(math.log2(WINDOW)) - least / WINDOW
 
 
+def has_entropy(word: Column, bits: Column) -> Column:
+    """Whether any WINDOW characters in a row of ``word`` have an entropy of at least ``bits`` a character.
+
+    The word is taken in overlapping stretches, up to the first that has: text has to be read from its start to reach
+    a place in it, which the stretches keep near however long the word is.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.length(word) - WINDOW + 1, F.lit(1)), F.lit(STRETCH))
+    stretches = F.transform(starts, lambda at: F.substring(word, at, F.lit(STRETCH + WINDOW - 1)))
+    # The array of one holds the bits, so that they are not worked out for every stretch.
+    return F.exists(F.array(bits), lambda least: F.exists(stretches, lambda part: window_entropy(part) >= least))
+
+
 def looks_random(word: Column) -> Column:
     """Whether a candidate is random enough for its characters and not on the list of harmless forms."""
     needed = F.lit(None).cast("double")
@@ -115,7 +128,7 @@ def looks_random(word: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | word.rlike(pattern)
-    return F.when(needed.isNull() | allowed, False).otherwise(window_entropy(word) >= needed)
+    return F.when(needed.isNull() | allowed, False).otherwise(has_entropy(word, needed))
 
 
 def _is_secret(rule: SecretRule):
