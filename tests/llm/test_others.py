@@ -51,13 +51,15 @@ def test_quotes_link_messages_and_leave_the_text(spark):
         (1, 3, "user", "Another matter."),
         (1, 4, "user", None),
         (2, 0, "user", "> Under the mat.\nNo source here."),
+        (1, 5, "assistant", "> Another matter.\n>\n>>> 1 + 1\n2\n> To be, or not to be\nSo it goes."),
     ]
     got = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     by = {(r.conv_id, r.turn): r for r in got}
     assert [by[1, t].reply_to for t in range(5)] == [None, 0, 1, None, None]
     assert by[1, 2].quoted == [0, 1] and by[1, 2].text == "Found it."
     assert by[1, 0].thread == by[1, 2].thread != by[1, 3].thread
-    assert by[2, 0].reply_to is None and by[2, 0].text == "No source here."
+    assert by[2, 0].reply_to is None and by[2, 0].text == "> Under the mat.\nNo source here."
+    assert by[1, 5].reply_to == 3 and by[1, 5].text == ">>> 1 + 1\n2\n> To be, or not to be\nSo it goes."
 
 
 def test_wrapped_partial_and_repeated_quotes_find_the_message_answered(spark):
@@ -76,3 +78,10 @@ def test_wrapped_partial_and_repeated_quotes_find_the_message_answered(spark):
     got = {r.turn: r for r in quotes.link_quotes(messages).collect()}
     assert {t: r.reply_to for t, r in got.items()} == {0: None, 1: None, 2: 0, 3: None, 4: 3, 5: 0, 2500: 4}
     assert got[2].text == "Fine." and got[5].quoted == [0]
+
+
+def test_no_messages_pages_or_vectors(spark):
+    assert quotes.link_quotes(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    assert url_rules.judge_pages(spark.createDataFrame([], "page_id long, url string")).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(vectors, vectors).count() == 0

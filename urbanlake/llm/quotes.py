@@ -21,25 +21,25 @@ MARKS = r"^(?:\s*>)+"
 
 
 def quote_lines(text: Column) -> Column:
-    """The lines of a text in order: level (0: the author's own) and line (without marks)."""
+    """The lines of a text in order: level (0: the author's own), marks and line (without marks)."""
 
     def parse(line):
-        marks = F.regexp_extract(line, MARKS, 0)
+        marks = F.regexp_extract(line, MARKS + r"\s?", 0)
         return F.struct(
             (F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))).alias("level"),
+            marks.alias("marks"),
             F.regexp_replace(line, MARKS + r"\s?", "").alias("line"),
         )
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
 
 
-def passages(lines: Column) -> Column:
-    """The runs of adjacent lines of one level: level and text."""
+def passages(lines: Column, marks: bool = False) -> Column:
+    """The runs of adjacent lines of one level: level and text, with its marks if asked for."""
     begins = lambda x, i: (i == 0) | (F.get(lines, i - 1)["level"] != x["level"])
     cut = F.lit("\x01")
-    marked = F.transform(
-        lines, lambda x, i: F.concat(F.when(begins(x, i), cut).otherwise("\n"), F.replace(x["line"], cut, F.lit(" ")))
-    )
+    line = lambda x: F.replace(F.concat(x["marks"], x["line"]) if marks else x["line"], cut, F.lit(" "))
+    marked = F.transform(lines, lambda x, i: F.concat(F.when(begins(x, i), cut).otherwise("\n"), line(x)))
     levels = F.transform(F.filter(lines, begins), lambda x: x["level"])
     texts = F.split(F.substring(F.array_join(marked, ""), 2, 2**31 - 1), "\x01")
     return F.arrays_zip(levels.alias("level"), texts.alias("text"))
@@ -95,8 +95,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     Each message keeps its row and gets: reply_to, the turn of the latest earlier message that it quotes at
     its lowest level (null if none); quoted, all turns that it quotes at any level; thread, which the
     messages share that replies connect; and text without quotes. Rows are sorted by conv_id, thread and
-    turn, so that every message follows the one it answers. A quoted line without a source is dropped from
-    the text as well. Null and empty texts stay empty; repeated rows are kept and share their links; a null
+    turn, so that every message follows the one it answers. A marked passage without a source stays in the
+    text, marks included, as it may be code or a quotation from elsewhere; one without letters and digits goes. Null and empty texts stay empty; repeated rows are kept and share their links; a null
     conv_id or turn links nothing. Other columns are left out.
     """
     parsed = messages.select(
@@ -126,15 +126,18 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         .agg(
             F.max_by("source", F.struct(-F.col("level"), "source")).alias("reply_to"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("quoted"),
+            F.collect_set("passage").alias("linked"),
         )
     )
     links = saved(links, "quote-links")
     threads = connected_components(
         links.select(F.col("message").alias("a"), F.xxhash64("conv_id", "reply_to").alias("b"))
     ).select(F.col("node").alias("message"), F.col("component").alias("thread"))
-    own = F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"])
+    linked = F.coalesce("linked", F.array().cast("array<int>"))
+    stays = lambda x, i: (x["level"] == 0) | (~F.array_contains(linked, i) & (_plain(x["text"]) != ""))
+    own = F.transform(F.filter(passages(F.col("lines"), marks=True), stays), lambda x: x["text"])
     return (
-        parsed.join(links.select("message", "reply_to", "quoted"), "message", "left")
+        parsed.join(links.select("message", "reply_to", "quoted", "linked"), "message", "left")
         .join(threads, "message", "left")
         .select(
             "conv_id", F.coalesce("thread", "message").alias("thread"), "turn", "role", "reply_to",
