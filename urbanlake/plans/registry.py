@@ -338,6 +338,10 @@ classified AS (
 
 _ACCEPTED = f"complete AND ({_PREFIX_TEST})"
 
+ACCEPTED_RECORDS_SQL = _RECORDS_SQL + f"""
+SELECT seq, pos, received_at, key FROM classified WHERE {_ACCEPTED}
+"""
+
 PARSE_NOTIFICATION_RECORDS_SQL = _RECORDS_SQL + """
 SELECT seq, pos, bucket, key, event_name, event_time, size FROM classified WHERE good
 """

@@ -29,9 +29,9 @@ def _records(column: str):
     return F.when(is_message(F.col(column)), message_records(F.col(column)))
 
 
-def first_record_keys(events: DataFrame, column: str = "event") -> DataFrame:
-    """``(seq, src_key)``: the first record's object key of each event, null if none."""
-    return events.select("seq", F.get(_records(column), F.lit(0))["s3"]["object"]["key"].alias("src_key"))
+def first_record_keys(events: DataFrame, column: str = "event", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """The columns ``keep`` and ``src_key``: the first record's object key of each event, null if none."""
+    return events.select(*keep, F.get(_records(column), F.lit(0))["s3"]["object"]["key"].alias("src_key"))
 
 
 def announced_keys(events: DataFrame, column: str = "event") -> DataFrame:
