@@ -79,3 +79,12 @@ def test_station_clusters_cover_every_station(spark, sf001):
     rows = station_pollution_clusters(spark, sf001).collect()
     assert len({(r.city, r.station) for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= {0, 1, 2, 3}
+
+
+def test_pm10_training_rows_do_not_parse_the_feeds_again(spark, sf001):
+    """The model passes over these rows many times."""
+    from urbanlake.plans.models import pm10_training_rows
+
+    rows = pm10_training_rows(spark, sf001)
+    assert not rows.inputFiles()
+    assert not rows.isEmpty()

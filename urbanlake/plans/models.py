@@ -18,6 +18,7 @@ from urbanlake.functions.estimates import flatten_estimates
 from urbanlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, hour_from_text, utc_date
 from urbanlake.operators.feeds import FEED_MEASURES, city_key, measure, read_dated_feed
 from urbanlake.plans.estimates import latest_estimates
+from urbanlake.session import reliable_checkpoint
 from urbanlake.sources.tables import read_table
 
 CLUSTERS = 4
@@ -86,9 +87,10 @@ def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pm10_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows: the hour's readings and the previous hour's PM10; label is next hour's PM10.
 
-    Shifted copies are equi-joins on (city_key, hour ± 1h), so no window spans a city.
+    Shifted copies are equi-joins on (city_key, hour ± 1h), so no window spans a city.  The
+    hourly means are saved first: the joins read them three times, the feeds are parsed once.
     """
-    h = _hourly(spark, tables_dir)
+    h = reliable_checkpoint(_hourly(spark, tables_dir))
 
     def shift(df: DataFrame, hours: int, name: str) -> DataFrame:
         return df.select(
@@ -113,9 +115,10 @@ def pm10_forecast_model(spark: SparkSession, tables_dir: str, holdout_days: int
     """Fit next-hour PM10 on all but the last ``holdout_days`` and score those days.
 
     Returns per city key the held-out rows, RMSE and MAE of the model and the RMSE of the
-    persistence baseline (next hour equals this hour).
+    persistence baseline (next hour equals this hour).  Every stage of the model passes over
+    the training rows, so they are saved as well.
     """
-    rows = pm10_training_rows(spark, tables_dir)
+    rows = reliable_checkpoint(pm10_training_rows(spark, tables_dir))
     last = rows.agg(F.max("day")).scalar()
     cutoff = F.date_sub(last, holdout_days - 1)
     train, test = rows.where(F.col("day") < cutoff), rows.where(F.col("day") >= cutoff)
