@@ -100,6 +100,22 @@ def test_hourly_counts_include_late_readings(spark, tmp_path):
     assert again == got
 
 
+def test_hourly_counts_keep_no_more_parts_of_state_than_tasks_run_at_once(spark, tmp_path):
+    p = tmp_path / "landing/v/01-04-2022/f.csv"
+    p.parent.mkdir(parents=True)
+    p.write_text("time_nano,sensor_id,city,metric,value,battery_pct,firmware\n1648771203930224648,s1,V,pm10,1,1,x\n")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        q = jobs.sensor_hourly_counts_stream(spark, str(p.parents[2]), str(tmp_path / "counts"), str(tmp_path / "chk"))
+        q.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [d for d in (tmp_path / "chk/state/0").iterdir() if d.name.isdigit()]
+    assert len(parts) == min(50, spark.sparkContext.defaultParallelism)
+
+
 def test_sensor_stream_rejects_reordered_headers(spark, tmp_path):
     import pytest
 

@@ -78,6 +78,9 @@ def sensor_hourly_counts_stream(spark: SparkSession, landing: str, result: str,
     update their hour; no watermark drops them.  Each batch's updated counts go to
     ``result`` in its own batch partition; :func:`hourly_counts` reads the latest value
     per key.
+
+    Every batch saves each part of the state, used or not, so a new query deals its state to as many parts as tasks
+    can run at once, rather than to the session's shuffle partitions. A restarted one keeps the parts that it has.
     """
     rows = with_nanos_time(read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
     counts = (
@@ -90,7 +93,13 @@ def sensor_hourly_counts_stream(spark: SparkSession, landing: str, result: str,
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: write_batch(df, result, batch_id))
     )
-    return _trigger(writer, available_now, interval).start()
+    parts = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(parts, None)
+    spark.conf.set(parts, spark.sparkContext.defaultParallelism)
+    try:  # the query takes a copy of the settings when it starts
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.unset(parts) if before is None else spark.conf.set(parts, before)
 
 
 HOURLY_KEYS = (["city", "hour"], ["batch_id"], ["readings"])
