@@ -32,12 +32,18 @@ class Timeline:
         return self.buckets.groupBy(key).agg(F.min("_first").alias("lo"), F.max("_last").alias("hi"))
 
 
-def timeline(df: DataFrame, key: str, micros: str, bucket_micros: int = MICROS_PER_HOUR) -> Timeline:
-    """Build the bucketed timeline of ``micros`` (epoch microseconds, nulls ignored) per key."""
+def timeline(df: DataFrame, key: str, micros: str, bucket_micros: int = MICROS_PER_HOUR,
+             tasks: int | None = None) -> Timeline:
+    """Build the bucketed timeline of ``micros`` (epoch microseconds, nulls ignored) per key.
+
+    A task holds its share of the times in memory; ``tasks`` sets how many share them (default: the session's
+    number of shuffle partitions).
+    """
+    shared = [tasks] if tasks else []
     times = (
         df.where(F.col(micros).isNotNull())
         .select(key, micros, floor_div(F.col(micros), bucket_micros).alias("_bucket"))
-        .repartition(key, "_bucket")
+        .repartition(*shared, key, "_bucket")
         .distinct()
     )
     inside = (
@@ -49,7 +55,8 @@ def timeline(df: DataFrame, key: str, micros: str, bucket_micros: int = MICROS_P
     )
     buckets = times.groupBy(key, "_bucket").agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"))
     edges = (
-        buckets.withColumn("prev_us", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+        buckets.repartition(*shared, key)
+        .withColumn("prev_us", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
         .where(F.col("prev_us").isNotNull())
         .select(key, "prev_us", F.col("_first").alias("us"))
     )
@@ -61,6 +68,7 @@ def consecutive_pairs(
     key: str,
     micros: str,
     bucket_micros: int = MICROS_PER_HOUR,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Consecutive distinct times per key: rows ``(key, prev_us, us)`` with ``prev_us < us``."""
-    return timeline(df, key, micros, bucket_micros).pairs
+    return timeline(df, key, micros, bucket_micros, tasks).pairs

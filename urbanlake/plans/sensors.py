@@ -17,9 +17,10 @@ from urbanlake.functions.sql_dialect import (
     nanos_micros_sql,
 )
 from urbanlake.functions.time import MICROS_PER_HOUR, utc_hour
-from urbanlake.operators.feeds import measure, metric_key, read_dated_feed
+from urbanlake.operators.feeds import FEED_TABLES, measure, metric_key, read_dated_feed
 from urbanlake.operators.sequences import consecutive_pairs, timeline
 from urbanlake.session import reliable_checkpoint
+from urbanlake.sources.tables import read_table
 
 GAP_SECONDS = 6 * 3600
 SESSION_GAP_SECONDS = 30 * 60
@@ -28,6 +29,8 @@ OUTLIER_MIN_VALUES = 30
 HEAVY_HITTER_SHARE = 0.01
 TOP_SENSORS = 5
 LOW_BATTERY_PCT = 20
+# Readings that one task holds in memory where a report compares them one by one.
+TASK_ROWS = 1_000_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -98,6 +101,12 @@ def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _tasks(spark: SparkSession, tables_dir: str) -> int:
+    """How many tasks share the sensor feed, so that their memory does not grow with it."""
+    rows = read_table(spark, tables_dir, FEED_TABLES["sensor"]).count()
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
 def _sensor_micros(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated_sensor_rows(spark, tables_dir).select(
         "sensor_id", F.unix_micros("timestamp").alias("us")
@@ -115,7 +124,8 @@ def sensor_reading_gaps(
     ``bucket_micros`` is the timeline slice one task handles per sensor; narrow it when a
     single sensor reports so often that an hour of its readings is too much for a task.
     """
-    pairs = consecutive_pairs(_sensor_micros(spark, tables_dir), "sensor_id", "us", bucket_micros)
+    times = _sensor_micros(spark, tables_dir)
+    pairs = consecutive_pairs(times, "sensor_id", "us", bucket_micros, _tasks(spark, tables_dir))
     return pairs.where((F.col("us") - F.col("prev_us")) > F.lit(min_gap_seconds * 1_000_000)).select(
         "sensor_id",
         F.timestamp_micros("prev_us").alias("gap_start"),
