@@ -146,7 +146,7 @@ def sensor_sessions(
     equal its whole span minus the long pauses, so both come from aggregates over the
     consecutive pairs without materialising the sessions.
     """
-    line = timeline(_sensor_micros(spark, tables_dir), "sensor_id", "us", bucket_micros)
+    line = timeline(_sensor_micros(spark, tables_dir), "sensor_id", "us", bucket_micros, _tasks(spark, tables_dir))
     limit = F.lit(split_seconds * 1_000_000)
     pauses = (
         line.pairs.withColumn("gap", F.col("us") - F.col("prev_us"))
