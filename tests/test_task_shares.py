@@ -6,7 +6,7 @@ from urbanlake.plans import sensors
 
 
 @pytest.mark.parametrize(
-    "report", [sensors.sensor_reading_gaps, sensors.sensor_sessions]
+    "report", [sensors.sensor_reading_gaps, sensors.sensor_sessions, sensors.deduplicated_sensor_readings]
 )
 def test_tasks_grow_with_the_rows(spark, tmp_path, monkeypatch, report):
     monkeypatch.setattr(sensors, "TASK_ROWS", 10)

@@ -173,6 +173,8 @@ def deduplicated_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFr
     return (
         dated_sensor_rows(spark, tables_dir)
         .select(*SENSOR_COLUMNS, "timestamp", "date")
+        # Equal rows meet before any are compared, else each scan task would hold nearly all that it reads.
+        .repartition(_tasks(spark, tables_dir), "time_nano", "sensor_id", "city", "metric", "battery_pct", "firmware")
         .distinct()
     )
 
