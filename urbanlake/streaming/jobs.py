@@ -19,6 +19,7 @@ from urbanlake.plans import orders as order_plan
 from urbanlake.plans import registry as registry_plan
 from urbanlake.plans import relay as relay_plan
 from urbanlake.sinks.keyed import compact, latest_by_key, read_current, read_log, unseen, write_batch
+from urbanlake.sources.arrivals import gather_arrivals
 from urbanlake.sources.csv_tree import CSV_OPTIONS, SENSOR_SCHEMA
 
 MESSAGE_SCHEMA = "seq bigint, message_id string, received_at timestamp, body string"
@@ -26,17 +27,27 @@ REQUEST_SCHEMA = "seq bigint, request_id string, received_at timestamp, body str
 RELAY_EVENT_SCHEMA = "seq bigint, invoked_at timestamp, event string"
 
 
+def _check_gathered(gathered: str | None, available_now: bool) -> None:
+    if gathered and not available_now:
+        raise ValueError("files are gathered once, at the start: use available_now, or leave gathered out")
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
 def read_feed_stream(spark: SparkSession, landing: str, schema: str = SENSOR_SCHEMA,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sensor CSV files arriving below ``landing`` (any depth) as a stream."""
+                     max_files_per_trigger: int | None = None, gathered: str | None = None) -> DataFrame:
+    """Sensor CSV files arriving below ``landing`` (any depth) as a stream.
+
+    With a folder ``gathered`` the files that are there now are first loaded into few large ones below it (see
+    :func:`urbanlake.sources.arrivals.gather_arrivals`), which the stream reads instead. That suits runs that work off
+    a backlog of many small files and end. A checkpoint belongs to one of the two ways: do not change between them.
+    """
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(landing)
+    return reader.parquet(gather_arrivals(spark, landing, gathered, schema)) if gathered else reader.csv(landing)
 
 
 def read_message_stream(spark: SparkSession, landing: str, schema: str,
@@ -50,14 +61,16 @@ def read_message_stream(spark: SparkSession, landing: str, schema: str,
 
 def stream_sensor_feed(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        available_now: bool = True, interval: str = "1 minute",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, gathered: str | None = None) -> StreamingQuery:
     """Ingest sensor files as they land into the date-partitioned curated dataset.
 
     Each file is processed once: the file source records processed files in the
     checkpoint, and the Parquet file sink commits each batch's files to its log, so a
-    reader of ``target`` sees every committed row exactly once.
+    reader of ``target`` sees every committed row exactly once. For ``gathered`` see
+    :func:`read_feed_stream`.
     """
-    rows = with_nanos_time(read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    _check_gathered(gathered, available_now)
+    rows = with_nanos_time(read_feed_stream(spark, landing, SENSOR_SCHEMA, max_files_per_trigger, gathered))
     # One writer per date and batch keeps each micro-batch to a file per date.
     curated = rows.where(F.col("timestamp").isNotNull()).repartition("date")
     writer = (
@@ -71,7 +84,8 @@ def stream_sensor_feed(spark: SparkSession, landing: str, target: str, checkpoin
 
 def sensor_hourly_counts_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
                                 available_now: bool = True, interval: str = "1 minute",
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                max_files_per_trigger: int | None = None,
+                                gathered: str | None = None) -> StreamingQuery:
     """Running reading counts per city and UTC hour while sensor files stream in.
 
     The counts are streaming aggregation state, so late readings (even days behind)
@@ -81,8 +95,10 @@ def sensor_hourly_counts_stream(spark: SparkSession, landing: str, result: str,
 
     Every batch saves each part of the state, used or not, so a new query deals its state to as many parts as tasks
     can run at once, rather than to the session's shuffle partitions. A restarted one keeps the parts that it has.
+    For ``gathered`` see :func:`read_feed_stream`.
     """
-    rows = with_nanos_time(read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    _check_gathered(gathered, available_now)
+    rows = with_nanos_time(read_feed_stream(spark, landing, SENSOR_SCHEMA, max_files_per_trigger, gathered))
     counts = (
         rows.where(F.col("timestamp").isNotNull())
         .groupBy("city", utc_hour("timestamp").alias("hour"))
