@@ -80,6 +80,19 @@ def test_wrapped_partial_and_repeated_quotes_find_the_message_answered(spark):
     assert got[2].text == "Fine." and got[5].quoted == [0]
 
 
+def test_threads_are_found_without_python_on_the_executors(spark, monkeypatch):
+    # Made-up messages: a chain of twelve, a branch at its third one, and a message alone.
+    answers = {**{t: t - 1 for t in range(1, 12)}, 12: 2}
+    rows = [(1, t, "user", (f"> Message number {answers[t]}\n" if t in answers else "") + f"Message number {t}") for t in range(14)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(messages), name, None)
+    got = {r.turn: r for r in quotes.link_quotes(messages).collect()}
+    assert {t: r.reply_to for t, r in got.items() if r.reply_to is not None} == answers
+    assert len({got[t].thread for t in range(13)}) == 1
+    assert got[13].thread != got[0].thread
+
+
 def test_no_messages_pages_or_vectors(spark):
     assert quotes.link_quotes(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
     assert url_rules.judge_pages(spark.createDataFrame([], "page_id long, url string")).count() == 0

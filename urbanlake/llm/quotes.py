@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlake.llm.common import saved
-from urbanlake.llm.components import connected_components
+from urbanlake.session import reliable_checkpoint
 
 #: So many turns of a conversation are searched in one task for the same words.
 SPAN = 1000
@@ -89,6 +89,23 @@ def _with_source(quotes: DataFrame, own: DataFrame) -> DataFrame:
     )
 
 
+def _threads(replies: DataFrame) -> DataFrame:
+    """From ``replies`` (message, answered) the table message, thread: the smallest message that replies connect.
+
+    A message answers one earlier message at most, so each thread is a tree. In every round a message looks
+    up where the one it has reached leads to, which doubles its steps towards the first message.
+    """
+    tops = reliable_checkpoint(replies.select("message", F.col("answered").alias("top"), F.lit(True).alias("open")))
+    while not tops.where("open").isEmpty():
+        above = tops.select(F.col("message").alias("top"), F.col("top").alias("next"))
+        moved = tops.where("open").join(above, "top", "left").select(
+            "message", F.coalesce("next", "top").alias("top"), F.col("next").isNotNull().alias("open")
+        )
+        tops = reliable_checkpoint(moved.union(tops.where("not open")))
+    least = tops.groupBy("top").agg(F.least(F.min("message"), "top").alias("thread"))
+    return tops.join(least, "top").select("message", "thread").union(least)
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """From ``messages`` (conv_id, turn, role, text) conversations in the order of their replies.
 
@@ -130,9 +147,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         )
     )
     links = saved(links, "quote-links")
-    threads = connected_components(
-        links.select(F.col("message").alias("a"), F.xxhash64("conv_id", "reply_to").alias("b"))
-    ).select(F.col("node").alias("message"), F.col("component").alias("thread"))
+    threads = _threads(links.select("message", F.xxhash64("conv_id", "reply_to").alias("answered")))
     linked = F.coalesce("linked", F.array().cast("array<int>"))
     stays = lambda x, i: (x["level"] == 0) | (~F.array_contains(linked, i) & (_plain(x["text"]) != ""))
     own = F.transform(F.filter(passages(F.col("lines"), marks=True), stays), lambda x: x["text"])
